@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 PLANNING_TABLES = ("fiscal_period", "gl_account", "budget_header", "close_request", "cost_center",
@@ -33,7 +34,9 @@ def _norm(value, places: int):
         return round(value, places) + 0.0
     if isinstance(value, decimal.Decimal):
         return round(float(value), 4) + 0.0
-    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
+    if isinstance(value, np.generic):
+        return _norm(value.item(), places)
+    if isinstance(value, np.ndarray):
         return tuple(_norm(v, places) for v in value.tolist())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, places) for v in value)
