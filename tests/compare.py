@@ -26,14 +26,15 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(value, places: int):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, places) + 0.0
+        value = round(value, places) + 0.0
+        return int(value) if value.is_integer() else value
     if isinstance(value, decimal.Decimal):
-        return round(float(value), 4) + 0.0
+        return _norm(float(value), 10)
     if isinstance(value, np.generic):
         return _norm(value.item(), places)
     if isinstance(value, np.ndarray):
