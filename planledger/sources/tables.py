@@ -174,3 +174,9 @@ class PlanningTables:
     @cached_property
     def budget_upload(self) -> DataFrame:
         return self.table("budget_upload")
+
+# Tables written by the import workflows.
+SCHEMAS.update({
+    "import_error": "import_batch_id STRING, row_key STRING, error_code STRING, severity STRING",
+    "upload_quarantine": "file_name STRING, line_number BIGINT, line_text STRING",
+})
