@@ -1,14 +1,24 @@
-"""The cost-center forest: walks, closure, paths and integrity.
-
-The forest is a parent-pointer table.  Walks are level-by-level joins of a
-frontier with the parent links, a distributed breadth-first search: each
-step is one shuffle join whose size is the number of walkers still moving,
-so the work is (nodes x depth) however the trees are shaped.  Every step is
-checkpointed to the shared folder, which keeps the lineage one step long,
-lets a lost executor recompute only the current step, and stops an
-unexpected deep chain from growing the plan.  Loops end when the frontier is
-empty or a depth limit is reached; walks that could cycle carry the ids they
-have visited.
+"""The cost-center forest: ancestor chains, closure, trees, paths and integrity.
+
+Every hierarchy question here is answered from one structure: each node's
+*ancestor chain*, the list of nodes met when following parent links upward
+(the node first).  Chains are built by pointer doubling: a node whose chain
+is unfinished appends the chain its last element had in the previous round,
+so chain lengths double each round and a forest of depth d needs about
+log2(d) + 1 rounds, each one shuffle join of the unfinished nodes with all
+chains.  Rounds are checkpointed to the shared folder, which keeps lineage
+short and lets a lost executor recompute only the current round.
+
+A walk stops at a missing parent; with ``stop_on_revisit`` it also stops
+before a node it has already visited (so parent cycles end), otherwise it
+runs until ``max_nodes`` nodes.  Chains carry each node's id, name and
+weight, so paths and cumulative weights need no further join.
+
+* closure: explode the chains (position = distance);
+* trees: chains built over eligible nodes only; a node is in the tree when
+  its chain ends at a root within the depth limit (an ineligible or missing
+  ancestor prunes the subtree below it);
+* paths: names of the chain, reversed.
 """
 
 from __future__ import annotations
@@ -22,99 +32,91 @@ from planledger.functions.text import in_date
 from planledger.session import checkpoint_root
 
 CUMULATIVE = "decimal(24,10)"   # products of weights, rounded to 10 places at each level
-WEIGHT_FACTOR = "decimal(13,6)"  # weight narrowed so the product needs no more than 38 digits
+WEIGHT_FACTOR = "decimal(13,6)"  # weight narrowed so each product fits 38 digits exactly
 
 
-def _step(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialise one walk step; return it and whether it has rows."""
+def _materialize(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
-    done = df.checkpoint(eager=True)
-    return done, not done.isEmpty()
+    return df.checkpoint(eager=True)
 
 
-def parent_links(cost_centers: DataFrame) -> DataFrame:
-    """(node, parent) for every cost center whose parent exists."""
-    ids = cost_centers.select(F.col("cost_center_id").alias("parent"))
-    return (cost_centers.select(F.col("cost_center_id").alias("node"),
-                                F.col("parent_cost_center_id").alias("parent"))
-            .filter(F.col("parent").isNotNull())
-            .join(ids, "parent", "left_semi"))
+def ancestor_chains(cost_centers: DataFrame, stop_on_revisit: bool = True,
+                    max_nodes: int | None = None) -> DataFrame:
+    """(cost_center_id, chain) for every row of ``cost_centers``.
+
+    chain is an array of structs (id, name, weight, parent) from the node up
+    to the last node reached; a parent outside ``cost_centers`` ends the walk.
+
+    Each round, a node whose walk goes on (its ``_next`` is set) appends the
+    chain its ``_next`` node had in the previous round and takes over that
+    node's ``_next``; with ``stop_on_revisit`` the appended part is cut before
+    the first node already in the chain, which ends the walk.
+    """
+    nodes = cost_centers.select("cost_center_id", "parent_cost_center_id", "cost_center_name", "allocation_weight")
+    ids = nodes.select(F.col("cost_center_id").alias("_pid"))
+    entry = F.struct(F.col("cost_center_id").alias("id"), F.col("cost_center_name").alias("name"),
+                     F.col("allocation_weight").alias("weight"), F.col("parent_cost_center_id").alias("parent"))
+    follow = F.col("_pid").isNotNull()
+    if stop_on_revisit:
+        follow = follow & (F.col("_pid") != F.col("cost_center_id"))
+    if max_nodes is not None and max_nodes <= 1:
+        follow = F.lit(False)
+    state = _materialize(
+        nodes.join(ids, F.col("parent_cost_center_id") == F.col("_pid"), "left")
+        .select("cost_center_id", F.array(entry).alias("chain"), F.when(follow, F.col("_pid")).alias("_next")))
+    while not state.filter(F.col("_next").isNotNull()).isEmpty():
+        other = state.select(F.col("cost_center_id").alias("_oid"), F.col("chain").alias("_ochain"),
+                             F.col("_next").alias("_onext"))
+        moving = (state.filter(F.col("_next").isNotNull()).join(other, F.col("_next") == F.col("_oid"))
+                  .withColumn("_seen", F.transform(F.col("chain"), lambda e: e["id"])))
+        tail = F.col("_ochain")
+        if stop_on_revisit:
+            # Ids already in the chain are a column of their own: nested lambdas are avoided.
+            cut = F.array_position(F.transform(tail, lambda t: F.array_contains(F.col("_seen"), t["id"])), True)
+            kept = F.when(cut == 0, tail).otherwise(F.slice(tail, 1, (cut - 1).cast("int")))
+            stopped = cut > 0
+        else:
+            kept, stopped = tail, F.lit(False)
+        grown = F.concat(F.col("chain"), kept)
+        if max_nodes is not None:
+            stopped = stopped | (F.size(grown) >= max_nodes)
+            grown = F.slice(grown, 1, max_nodes)
+        moved = moving.select("cost_center_id", grown.alias("chain"),
+                              F.when(~stopped, F.col("_onext")).alias("_next"))
+        state = _materialize(state.filter(F.col("_next").isNull()).unionByName(moved))
+    return state.select("cost_center_id", "chain")
 
 
 def hierarchy_closure(cost_centers: DataFrame) -> DataFrame:
     """All (ancestor_id, descendant_id, distance) pairs, each node with itself at 0.
 
-    A node's ancestors are those reached by following parent links until a
-    missing parent or an already visited node, so on a parent cycle every
-    member is an ancestor of every other member.  Inactive and out-of-date
-    nodes count.  The first visit gives the least distance.
-    """
-    links = parent_links(cost_centers)
-    frontier = cost_centers.select(F.col("cost_center_id").alias("descendant_id"),
-                                   F.col("cost_center_id").alias("ancestor_id"),
-                                   F.lit(0).alias("distance"),
-                                   F.array(F.col("cost_center_id")).alias("_visited"))
-    frontier, _ = _step(frontier)
-    pieces = [frontier.drop("_visited")]
-    while True:
-        step = (frontier.join(links, frontier["ancestor_id"] == links["node"])
-                .select("descendant_id", F.col("parent").alias("ancestor_id"),
-                        (F.col("distance") + 1).alias("distance"), "_visited")
-                .filter(~F.array_contains(F.col("_visited"), F.col("ancestor_id")))
-                .withColumn("_visited", F.concat(F.col("_visited"), F.array(F.col("ancestor_id")))))
-        step, more = _step(step)
-        if not more:
-            break
-        pieces.append(step.drop("_visited"))
-        frontier = step
-    out = pieces[0]
-    for piece in pieces[1:]:
-        out = out.unionByName(piece)
-    return out.select("ancestor_id", "descendant_id", F.col("distance").cast("int"))
-
-
-def walk_down(nodes: DataFrame, roots: DataFrame, max_depth: int | None = None) -> DataFrame:
-    """Top-down walk from ``roots`` through ``nodes``; a node joins when its parent joined.
-
-    Returns every joined node with level, name_path (names root first joined
-    by ' > '), sort_path (10-digit ids joined by '/'), cumulative_weight
-    (product of weights, rounded half away from zero to 10 places at each
-    level) and path_ids (ids root first).  Each node has one parent, so a node
-    is reached at most once and the walk ends after the deepest level.
+    Ancestors are the nodes reached by following parent links until a missing
+    parent or an already visited node, so on a parent cycle every member is
+    an ancestor of every other member.  Inactive and out-of-date nodes count.
     """
-    carried = nodes.select("cost_center_id", "parent_cost_center_id", "cost_center_name", "allocation_weight")
-    frontier = roots.select(
-        "cost_center_id", "parent_cost_center_id",
-        F.lit(0).alias("level"),
-        F.col("cost_center_name").alias("name_path"),
-        F.lpad(F.col("cost_center_id").cast("string"), 10, "0").alias("sort_path"),
-        F.round(F.col("allocation_weight").cast(WEIGHT_FACTOR), 10).cast(CUMULATIVE).alias("cumulative_weight"),
-        F.array(F.col("cost_center_id")).alias("path_ids"),
-    )
-    frontier, more = _step(frontier)
-    pieces = [frontier]
-    level = 0
-    while more and (max_depth is None or level < max_depth):
-        level += 1
-        parent = frontier.select(F.col("cost_center_id").alias("_pid"), F.col("name_path").alias("_pname"),
-                                 F.col("sort_path").alias("_psort"), F.col("cumulative_weight").alias("_pcw"),
-                                 F.col("path_ids").alias("_ppath"))
-        step = (carried.join(parent, carried["parent_cost_center_id"] == parent["_pid"])
-                .select("cost_center_id", "parent_cost_center_id", F.lit(level).alias("level"),
-                        F.concat_ws(" > ", F.col("_pname"), F.col("cost_center_name")).alias("name_path"),
-                        F.concat_ws("/", F.col("_psort"),
-                                    F.lpad(F.col("cost_center_id").cast("string"), 10, "0")).alias("sort_path"),
-                        F.round(F.col("_pcw") * F.col("allocation_weight").cast(WEIGHT_FACTOR), 10)
-                        .cast(CUMULATIVE).alias("cumulative_weight"),
-                        F.concat(F.col("_ppath"), F.array(F.col("cost_center_id"))).alias("path_ids")))
-        step, more = _step(step)
-        if more:
-            pieces.append(step)
-            frontier = step
-    out = pieces[0]
-    for piece in pieces[1:]:
-        out = out.unionByName(piece)
-    return out
+    chains = ancestor_chains(cost_centers, stop_on_revisit=True)
+    return chains.select(F.col("cost_center_id").alias("descendant_id"),
+                         F.posexplode("chain").alias("distance", "a")).select(
+        F.col("a.id").alias("ancestor_id"), "descendant_id", F.col("distance").cast("int"))
+
+
+def _tree_from_chains(chains: DataFrame, max_depth: int | None) -> DataFrame:
+    """Nodes whose chain ends at a root, with level, paths, weights and root-first ids."""
+    root_first = F.reverse(F.col("chain"))
+    tree = chains.filter(F.element_at(F.col("chain"), -1)["parent"].isNull())
+    if max_depth is not None:
+        tree = tree.filter(F.size("chain") <= max_depth + 1)
+    start = F.lit(1).cast(CUMULATIVE)
+    return tree.select(
+        "cost_center_id",
+        F.element_at(F.col("chain"), 1)["parent"].alias("parent_cost_center_id"),
+        (F.size("chain") - 1).cast("int").alias("level"),
+        F.array_join(F.transform(root_first, lambda e: e["name"]), " > ").alias("name_path"),
+        F.array_join(F.transform(root_first, lambda e: F.lpad(e["id"].cast("string"), 10, "0")), "/")
+        .alias("sort_path"),
+        F.aggregate(root_first, start, lambda acc, e: F.round(acc * e["weight"].cast(WEIGHT_FACTOR), 10)
+                    .cast(CUMULATIVE)).alias("cumulative_weight"),
+        F.transform(root_first, lambda e: e["id"]).alias("path_ids"))
 
 
 def active_tree(cost_centers: DataFrame, as_of: dt.date, max_depth: int = 10,
@@ -130,20 +132,22 @@ def active_tree(cost_centers: DataFrame, as_of: dt.date, max_depth: int = 10,
     if not include_inactive:
         ok = ok & F.col("is_active")
     eligible = cost_centers.filter(ok)
-    if root_ids is None:
-        roots = eligible.filter(F.col("parent_cost_center_id").isNull())
-    else:
-        roots = eligible.filter(F.col("cost_center_id").isin(*root_ids))
-    return walk_down(eligible, roots, max_depth)
+    if root_ids is not None:
+        # The chosen nodes become the only roots (their own parents are not followed).
+        eligible = (eligible.filter(F.col("cost_center_id").isin(*root_ids) | F.col("parent_cost_center_id").isNotNull())
+                    .withColumn("parent_cost_center_id", F.when(~F.col("cost_center_id").isin(*root_ids),
+                                                                F.col("parent_cost_center_id"))))
+    return _tree_from_chains(ancestor_chains(eligible, stop_on_revisit=True), max_depth)
 
 
 def explode_hierarchy(cost_centers: DataFrame, as_of: dt.date, max_depth: int = 10,
                       include_inactive: bool = False, root_ids: list[int] | None = None) -> DataFrame:
     """The active forest with paths, cumulative weights, child counts and leaf flags.
 
-    child_count counts children present in the result; is_leaf says no active
-    cost center in the whole table names the node as parent, so a non-leaf
-    may have 0 children here.
+    cumulative_weight is the product of weights from the root, rounded half
+    away from zero to 10 places at each level.  child_count counts children
+    present in the result; is_leaf says no active cost center in the whole
+    table names the node as parent, so a non-leaf may have 0 children here.
     """
     tree = active_tree(cost_centers, as_of, max_depth, include_inactive, root_ids)
     children = (tree.filter(F.col("parent_cost_center_id").isNotNull())
@@ -154,8 +158,8 @@ def explode_hierarchy(cost_centers: DataFrame, as_of: dt.date, max_depth: int =
                       .withColumn("_has_active_child", F.lit(True)))
     return (tree.join(children, "cost_center_id", "left")
             .join(active_parents, "cost_center_id", "left")
-            .select("cost_center_id", "parent_cost_center_id", F.col("level").cast("int"), "name_path",
-                    "sort_path", F.col("cumulative_weight").cast("decimal(38,10)"),
+            .select("cost_center_id", "parent_cost_center_id", "level", "name_path", "sort_path",
+                    F.col("cumulative_weight").cast("decimal(38,10)"),
                     F.coalesce(F.col("child_count"), F.lit(0)).cast("long").alias("child_count"),
                     F.col("_has_active_child").isNull().alias("is_leaf"), "path_ids"))
 
@@ -166,14 +170,12 @@ def flatten_hierarchy(cost_centers: DataFrame) -> DataFrame:
     Nodes on cycles or below missing parents are never reached.  is_leaf:
     no cost center names the node as parent.
     """
-    roots = cost_centers.filter(F.col("parent_cost_center_id").isNull())
-    tree = walk_down(cost_centers, roots, None)
+    tree = _tree_from_chains(ancestor_chains(cost_centers, stop_on_revisit=True), None)
     parents = (cost_centers.filter(F.col("parent_cost_center_id").isNotNull())
                .select(F.col("parent_cost_center_id").alias("cost_center_id")).distinct()
                .withColumn("_has_child", F.lit(True)))
     return (tree.join(parents, "cost_center_id", "left")
-            .select("cost_center_id", F.col("level").cast("int"), "name_path",
-                    F.col("_has_child").isNull().alias("is_leaf")))
+            .select("cost_center_id", "level", "name_path", F.col("_has_child").isNull().alias("is_leaf")))
 
 
 def hierarchy_path(cost_centers: DataFrame, ids: DataFrame, max_nodes: int = 20,
@@ -184,56 +186,31 @@ def hierarchy_path(cost_centers: DataFrame, ids: DataFrame, max_nodes: int = 20,
     NULL or unknown parent; on a cycle names repeat until the limit.  An id
     that is not a cost center gets a NULL path.
     """
-    names = cost_centers.select("cost_center_id", "cost_center_name", "parent_cost_center_id")
+    chains = ancestor_chains(cost_centers, stop_on_revisit=False, max_nodes=max_nodes)
     wanted = ids.select("cost_center_id").distinct()
-    start = names.join(wanted, "cost_center_id", "left_semi").select(
-        F.col("cost_center_id").alias("start_id"), F.col("parent_cost_center_id").alias("_next"),
-        F.array(F.col("cost_center_name")).alias("_names"), F.lit(1).alias("_taken"))
-    start, more = _step(start)
-    pieces = [start]
-    frontier = start
-    taken = 1
-    upward = names.select(F.col("cost_center_id").alias("_at"), F.col("cost_center_name").alias("_name"),
-                          F.col("parent_cost_center_id").alias("_up"))
-    while more and taken < max_nodes:
-        taken += 1
-        step = (frontier.join(upward, frontier["_next"] == upward["_at"])
-                .select("start_id", F.col("_up").alias("_next"),
-                        F.concat(F.array(F.col("_name")), F.col("_names")).alias("_names"),
-                        F.lit(taken).alias("_taken")))
-        step, more = _step(step)
-        if more:
-            pieces.append(step)
-            frontier = step
-    walked = pieces[0]
-    for piece in pieces[1:]:
-        walked = walked.unionByName(piece)
-    longest = walked.groupBy("start_id").agg(F.max_by(F.col("_names"), F.col("_taken")).alias("_names"))
-    return (wanted.join(longest, wanted["cost_center_id"] == longest["start_id"], "left")
-            .select("cost_center_id", F.array_join(F.col("_names"), delimiter).alias("path")))
-
-
-def hierarchy_integrity(cost_centers: DataFrame, closure: DataFrame | None = None,
-                        max_depth: int = 10) -> DataFrame:
+    paths = chains.select("cost_center_id", F.array_join(
+        F.reverse(F.transform(F.col("chain"), lambda e: e["name"])), delimiter).alias("path"))
+    return wanted.join(paths, "cost_center_id", "left")
+
+
+def hierarchy_integrity(cost_centers: DataFrame, max_depth: int = 10) -> DataFrame:
     """Structural faults: ORPHAN_PARENT, CYCLE, UNREACHABLE and TOO_DEEP, one row per (node, fault)."""
-    closure = closure if closure is not None else hierarchy_closure(cost_centers)
     ids = cost_centers.select("cost_center_id")
     orphan = (cost_centers.filter(F.col("parent_cost_center_id").isNotNull())
               .join(ids.withColumnRenamed("cost_center_id", "parent_cost_center_id"),
                     "parent_cost_center_id", "left_anti")
               .select("cost_center_id", F.lit("ORPHAN_PARENT").alias("problem")))
-    # X lies on a cycle when X is an ancestor of its own parent.
-    cycle = (cost_centers.select("cost_center_id", "parent_cost_center_id")
-             .join(closure, (F.col("descendant_id") == F.col("parent_cost_center_id"))
-                   & (F.col("ancestor_id") == F.col("cost_center_id")), "left_semi")
-             .select("cost_center_id", F.lit("CYCLE").alias("problem")))
-    roots = cost_centers.filter(F.col("parent_cost_center_id").isNull()).select(
-        F.col("cost_center_id").alias("ancestor_id"))
-    depth = (closure.join(roots, "ancestor_id", "left_semi")
-             .select(F.col("descendant_id").alias("cost_center_id"), F.col("distance").alias("_depth")))
-    unreachable = (ids.join(depth, "cost_center_id", "left_anti")
-                   .select("cost_center_id", F.lit("UNREACHABLE").alias("problem")))
-    too_deep = (depth.filter(F.col("_depth") > max_depth)
+    chains = ancestor_chains(cost_centers, stop_on_revisit=True)
+    last = F.element_at(F.col("chain"), -1)
+    # The walk stops before a revisit, so a node is on a cycle exactly when the
+    # node after the last one reached is the node itself.
+    cyclic = F.coalesce(last["parent"] == F.col("cost_center_id"), F.lit(False))
+    ends_at_root = last["parent"].isNull()
+    facts = chains.select("cost_center_id", cyclic.alias("_cycle"), ends_at_root.alias("_root"),
+                          (F.size("chain") - 1).alias("_depth"))
+    cycle = facts.filter(F.col("_cycle")).select("cost_center_id", F.lit("CYCLE").alias("problem"))
+    unreachable = facts.filter(~F.col("_root")).select("cost_center_id", F.lit("UNREACHABLE").alias("problem"))
+    too_deep = (facts.filter(F.col("_root") & (F.col("_depth") > max_depth))
                 .select("cost_center_id", F.lit("TOO_DEEP").alias("problem")))
     return orphan.unionByName(cycle).unionByName(unreachable).unionByName(too_deep)
 
@@ -242,7 +219,7 @@ def hierarchy_subtotals(amounts: DataFrame, tree: DataFrame) -> DataFrame:
     """Per tree node: own amount and the total of the node and its descendants in the tree.
 
     ``amounts`` has (cost_center_id, amount), one row per cost center (sum
-    before calling); ``tree`` is an ``explode_hierarchy`` or ``active_tree``
+    before calling); ``tree`` is an ``active_tree`` or ``explode_hierarchy``
     result whose path_ids are the node's ancestors within the tree.
     """
     own = tree.select("cost_center_id", "level", "path_ids").join(amounts, "cost_center_id", "left") \
@@ -252,3 +229,4 @@ def hierarchy_subtotals(amounts: DataFrame, tree: DataFrame) -> DataFrame:
     return (own.join(rolled, "cost_center_id", "left")
             .select("cost_center_id", F.col("level").cast("int"), F.col("amount").alias("own_amount"),
                     F.coalesce(F.col("subtotal_amount"), F.lit(0)).cast("decimal(19,4)").alias("subtotal_amount")))
+
