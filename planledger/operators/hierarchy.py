@@ -42,30 +42,41 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 def ancestor_chains(cost_centers: DataFrame, stop_on_revisit: bool = True,
                     max_nodes: int | None = None) -> DataFrame:
-    """(cost_center_id, chain) for every row of ``cost_centers``.
+    """(cost_center_id, chain) for every cost center; see ``parent_chains``."""
+    return parent_chains(cost_centers, "cost_center_id", "parent_cost_center_id",
+                         {"name": "cost_center_name", "weight": "allocation_weight"},
+                         stop_on_revisit, max_nodes).withColumnRenamed("node_id", "cost_center_id")
 
-    chain is an array of structs (id, name, weight, parent) from the node up
-    to the last node reached; a parent outside ``cost_centers`` ends the walk.
+
+def parent_chains(nodes: DataFrame, id_col: str, parent_col: str, carry: dict[str, str] | None = None,
+                  stop_on_revisit: bool = True, max_nodes: int | None = None) -> DataFrame:
+    """(node_id, chain) for every row of ``nodes``, following ``parent_col`` links upward.
+
+    chain is an array of structs (id, parent, and the ``carry`` columns under
+    their given names) from the node up to the last node reached; a parent
+    that is not a node ends the walk.
 
     Each round, a node whose walk goes on (its ``_next`` is set) appends the
     chain its ``_next`` node had in the previous round and takes over that
     node's ``_next``; with ``stop_on_revisit`` the appended part is cut before
     the first node already in the chain, which ends the walk.
     """
-    nodes = cost_centers.select("cost_center_id", "parent_cost_center_id", "cost_center_name", "allocation_weight")
-    ids = nodes.select(F.col("cost_center_id").alias("_pid"))
-    entry = F.struct(F.col("cost_center_id").alias("id"), F.col("cost_center_name").alias("name"),
-                     F.col("allocation_weight").alias("weight"), F.col("parent_cost_center_id").alias("parent"))
+    carry = carry or {}
+    base = nodes.select(F.col(id_col).alias("node_id"), F.col(parent_col).alias("_parent"),
+                        *[F.col(c).alias(f"_c_{k}") for k, c in carry.items()])
+    ids = base.select(F.col("node_id").alias("_pid"))
+    entry = F.struct(F.col("node_id").alias("id"), F.col("_parent").alias("parent"),
+                     *[F.col(f"_c_{k}").alias(k) for k in carry])
     follow = F.col("_pid").isNotNull()
     if stop_on_revisit:
-        follow = follow & (F.col("_pid") != F.col("cost_center_id"))
+        follow = follow & (F.col("_pid") != F.col("node_id"))
     if max_nodes is not None and max_nodes <= 1:
         follow = F.lit(False)
     state = _materialize(
-        nodes.join(ids, F.col("parent_cost_center_id") == F.col("_pid"), "left")
-        .select("cost_center_id", F.array(entry).alias("chain"), F.when(follow, F.col("_pid")).alias("_next")))
+        base.join(ids, F.col("_parent") == F.col("_pid"), "left")
+        .select("node_id", F.array(entry).alias("chain"), F.when(follow, F.col("_pid")).alias("_next")))
     while not state.filter(F.col("_next").isNotNull()).isEmpty():
-        other = state.select(F.col("cost_center_id").alias("_oid"), F.col("chain").alias("_ochain"),
+        other = state.select(F.col("node_id").alias("_oid"), F.col("chain").alias("_ochain"),
                              F.col("_next").alias("_onext"))
         moving = (state.filter(F.col("_next").isNotNull()).join(other, F.col("_next") == F.col("_oid"))
                   .withColumn("_seen", F.transform(F.col("chain"), lambda e: e["id"])))
@@ -81,10 +92,10 @@ def ancestor_chains(cost_centers: DataFrame, stop_on_revisit: bool = True,
         if max_nodes is not None:
             stopped = stopped | (F.size(grown) >= max_nodes)
             grown = F.slice(grown, 1, max_nodes)
-        moved = moving.select("cost_center_id", grown.alias("chain"),
+        moved = moving.select("node_id", grown.alias("chain"),
                               F.when(~stopped, F.col("_onext")).alias("_next"))
         state = _materialize(state.filter(F.col("_next").isNull()).unionByName(moved))
-    return state.select("cost_center_id", "chain")
+    return state.select("node_id", "chain")
 
 
 def hierarchy_closure(cost_centers: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ class AllocationRun:
         self.targets = al.rule_targets(self.rules, tables.cost_center)
         lines = al.candidate_lines(tables.budget_line, budget_id, period_id)
         self.queue = al.match_source_lines(self.rules, lines, tables.gl_account, tables.cost_center)
+        self._results: DataFrame | None = None
+        self._waves: dict[bool, DataFrame] = {}
         year = factor_year if factor_year is not None else as_of.year
         self.factor_periods = tables.fiscal_period.filter(
             (F.col("fiscal_year") == year) & ~F.col("is_adjustment_period"))
@@ -42,15 +44,23 @@ class AllocationRun:
         return al.allocate_by_basis(self.queue, self.targets, self.rules, self.factors(), self.t.gl_account)
 
     def results(self) -> DataFrame:
-        """Fixed-percentage and basis results in one shape (the factor stands in for the percentage)."""
-        cols = ["allocation_rule_id", "budget_line_item_id", "target_position", "target_cost_center_id",
-                "gl_account_id", "fiscal_period_id", "amount", "allocation_percentage", "allocated_amount"]
-        basis = self.by_basis().withColumn("allocation_percentage", F.col("factor").cast("decimal(8,6)"))
-        return self.fixed().select(*cols).unionByName(basis.select(*cols))
+        """Fixed-percentage and basis results in one shape (the factor stands in for the percentage).
+
+        Kept in memory (spilling to disk) for the waves and the gated results,
+        which both read it; a lost block is recomputed from its plan.
+        """
+        if self._results is None:
+            cols = ["allocation_rule_id", "budget_line_item_id", "target_position", "target_cost_center_id",
+                    "gl_account_id", "fiscal_period_id", "amount", "allocation_percentage", "allocated_amount"]
+            basis = self.by_basis().withColumn("allocation_percentage", F.col("factor").cast("decimal(8,6)"))
+            self._results = self.fixed().select(*cols).unionByName(basis.select(*cols)).persist()
+        return self._results
 
     def waves(self, gate: bool = True) -> DataFrame:
-        deps = al.rule_dependencies(self.t.allocation_rule)
-        return al.allocation_waves(self.results(), self.rules, deps, gate=gate)
+        if gate not in self._waves:
+            deps = al.rule_dependencies(self.t.allocation_rule)
+            self._waves[gate] = al.allocation_waves(self.results(), self.rules, deps, gate=gate).persist()
+        return self._waves[gate]
 
     def gated_results(self, gate: bool = True) -> DataFrame:
         """Results of the rules that run: not on a cycle and, with ``gate``, with a productive prerequisite."""
@@ -86,7 +96,7 @@ def allocate_costs(store, budget_id: int, as_of: dt.date, run_time: dt.datetime,
     run = AllocationRun(store, budget_id, as_of, rule_ids=rule_ids, period_id=period_id)
     if run.queue.limit(1).count() == 0:
         raise AllocationRefused(f"no active rule matches a line of budget {budget_id}")
-    results = run.gated_results(gate).persist()
+    results = run.gated_results(gate)
     warnings = al.allocation_warnings(run.queue, run.rules, run.targets)
     waves = run.waves(gate)
     if dry_run:
@@ -98,5 +108,4 @@ def allocate_costs(store, budget_id: int, as_of: dt.date, run_time: dt.datetime,
     added = store.budget_line.filter((F.col("budget_header_id") == budget_id)
                                      & (F.col("source_system") == "ALLOCATION")
                                      & (F.col("last_modified_date_time") == F.lit(run_time).cast("timestamp_ntz"))).count()
-    results.unpersist()
     return AllocationOutcome(results, warnings, waves, added)
