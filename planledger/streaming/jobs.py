@@ -38,13 +38,13 @@ class StreamPaths:
 
 
 def journal_totals_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
-                          available_now: bool = True) -> ChangeLog:
+                          available_now: bool = True, glob: str | None = None) -> ChangeLog:
     """Running debit and credit totals, line count and last line time per journal.
 
     A stateful aggregation keyed by journal: each micro-batch emits the
     journals it touched with their new totals.
     """
-    lines = table_stream(spark, source_dir, "journal_line")
+    lines = table_stream(spark, source_dir, "journal_line", glob)
     totals = lines.groupBy("journal_id").agg(
         F.sum("debit_amount").alias("total_debits"), F.sum("credit_amount").alias("total_credits"),
         F.count(F.lit(1)).alias("line_count"), F.max("created_date_time").alias("last_line_at"))
@@ -62,14 +62,14 @@ def current_journal_totals(spark: SparkSession, log: ChangeLog, journals: DataFr
 
 
 def cost_center_changes_stream(spark: SparkSession, source_dir: str, snapshot: DataFrame, paths: StreamPaths,
-                               available_now: bool = True) -> ChangeLog:
+                               available_now: bool = True, glob: str | None = None) -> ChangeLog:
     """The latest applicable change per cost center, by (changed_date_time, change_id).
 
     An event applies only when it is later than the snapshot version's
     valid_from; repeats of a change_id and late arrivals cannot move the
     result, because the aggregate keeps the maximum by event time and id.
     """
-    events = table_stream(spark, source_dir, "cost_center_change")
+    events = table_stream(spark, source_dir, "cost_center_change", glob)
     starts = snapshot.select("cost_center_id", F.col("valid_from").alias("_snap_from"))
     applicable = (events.join(starts, "cost_center_id", "left")
                   .filter(F.col("_snap_from").isNull() | (F.col("changed_date_time") > F.col("_snap_from"))))
@@ -98,13 +98,13 @@ def current_cost_centers(spark: SparkSession, log: ChangeLog, snapshot: DataFram
 
 
 def late_change_stream(spark: SparkSession, source_dir: str, periods: DataFrame, paths: StreamPaths,
-                       available_now: bool = True) -> ChangeLog:
+                       available_now: bool = True, glob: str | None = None) -> ChangeLog:
     """Daily counts and amounts of budget-line changes made after their period closed.
 
     Lines join the (static, small) calendar; a day's row is re-emitted each
     time late lines for it arrive, so late arrivals are counted, not dropped.
     """
-    lines = table_stream(spark, source_dir, "budget_line")
+    lines = table_stream(spark, source_dir, "budget_line", glob)
     closed = periods.filter(F.col("is_closed")).select("fiscal_period_id", "closed_date_time")
     late = (lines.join(F.broadcast(closed), "fiscal_period_id")
             .filter(F.col("last_modified_date_time") > F.col("closed_date_time")))
@@ -121,7 +121,7 @@ def current_late_changes(spark: SparkSession, log: ChangeLog) -> DataFrame:
 
 
 def import_validation_stream(spark: SparkSession, source_dir: str, t: PlanningTables, paths: StreamPaths,
-                             available_now: bool = True) -> tuple[ChangeLog, str]:
+                             available_now: bool = True, glob: str | None = None) -> tuple[ChangeLog, str]:
     """Validate staged rows as they arrive; keep per-batch partial counts and quarantine invalid rows.
 
     Repeated row ids are dropped by the stream's de-duplication state, so a
@@ -130,7 +130,7 @@ def import_validation_stream(spark: SparkSession, source_dir: str, t: PlanningTa
     gives the same totals in any arrival order.  DUPLICATE_IN_BATCH (a
     warning) is judged within a micro-batch.
     """
-    staged = table_stream(spark, source_dir, "budget_staging").dropDuplicates(["row_id"])
+    staged = table_stream(spark, source_dir, "budget_staging", glob).dropDuplicates(["row_id"])
     partials = ChangeLog(paths.table("import_batch_partials"), ["import_batch_id", "batch_id"])
     quarantine = paths.table("import_quarantine")
 
@@ -160,7 +160,7 @@ def import_batch_counts(spark: SparkSession, partials: ChangeLog) -> DataFrame:
 
 
 def budget_upsert_stream(spark: SparkSession, source_dir: str, t: PlanningTables, paths: StreamPaths,
-                         available_now: bool = True) -> tuple[ChangeLog, str]:
+                         available_now: bool = True, glob: str | None = None) -> tuple[ChangeLog, str]:
     """Accepted staged rows as the latest row per cell; rejected rows quarantined.
 
     A row is accepted when its keys resolve, its original amount is given,
@@ -168,7 +168,7 @@ def budget_upsert_stream(spark: SparkSession, source_dir: str, t: PlanningTables
     latest (loaded_date_time, row_id) per cell is logged; readers take the
     latest over the whole log, so a late row still wins when it is newer.
     """
-    staged = table_stream(spark, source_dir, "budget_staging").dropDuplicates(["row_id"])
+    staged = table_stream(spark, source_dir, "budget_staging", glob).dropDuplicates(["row_id"])
     cells = ["budget_header_id", "gl_account_id", "cost_center_id", "fiscal_period_id"]
     log = ChangeLog(paths.table("budget_upsert_log"), cells)
     quarantine = paths.table("upsert_quarantine")
