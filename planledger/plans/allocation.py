@@ -23,10 +23,12 @@ class AllocationRun:
                  rule_ids: str | None = None, period_id: int | None = None):
         self.t = tables
         self.budget_id = budget_id
-        self.rules = al.active_rules(tables.allocation_rule, as_of, rule_ids)
-        self.targets = al.rule_targets(self.rules, tables.cost_center)
+        # Rules, parsed targets and the queue feed several steps; they are kept
+        # (memory, then disk) so documents are parsed and lines matched once.
+        self.rules = al.active_rules(tables.allocation_rule, as_of, rule_ids).persist()
+        self.targets = al.rule_targets(self.rules, tables.cost_center).persist()
         lines = al.candidate_lines(tables.budget_line, budget_id, period_id)
-        self.queue = al.match_source_lines(self.rules, lines, tables.gl_account, tables.cost_center)
+        self.queue = al.match_source_lines(self.rules, lines, tables.gl_account, tables.cost_center).persist()
         self._results: DataFrame | None = None
         self._waves: dict[bool, DataFrame] = {}
         year = factor_year if factor_year is not None else as_of.year

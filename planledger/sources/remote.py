@@ -23,12 +23,16 @@ def read_remote_query(spark: SparkSession, url: str, query: str, properties: dic
     rows ids (for example ``number_rows`` over all columns) before validating,
     since duplicates in a batch are judged in row-id order.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    reader = spark.read.format("jdbc").option("url", url)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
-                  .option("upperBound", upper_bound).option("numPartitions", num_partitions or 8))
+        # A partitioned read needs the query as a table expression.
+        reader = (reader.option("dbtable", f"({query}) remote_rows").option("partitionColumn", partition_column)
+                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                  .option("numPartitions", num_partitions or 8))
+    else:
+        reader = reader.option("query", query)
     raw = reader.load()
     named = raw.select(*[F.col(c).alias(n) for c, n in zip(raw.columns[:7], REMOTE_COLUMNS)])
     return named.select(
