@@ -289,3 +289,15 @@ SELECT budget_line_item_id, budget_header_id FROM budget_line
 WHERE budget_header_id NOT IN (SELECT budget_header_id FROM budget_header
                                WHERE budget_type = 'CONSOLIDATED' OR budget_code LIKE '%\\_FORECAST\\_%' ESCAPE '\\')
 """
+
+
+DERIVE_BUDGET_HEADERS_SQL = _HISTORY_CTE + """
+SELECT 'CONSOLIDATED' AS kind, budget_code || '_CONSOL' AS budget_code, budget_name || ' - Consolidated' AS budget_name,
+       'CONSOLIDATED' AS budget_type, scenario_type, fiscal_year, start_period_id, end_period_id,
+       budget_header_id AS base_budget_header_id, 'DRAFT' AS status_code, version_number + 1 AS version_number
+FROM budget_header WHERE budget_header_id = 1007
+UNION ALL
+SELECT 'FORECAST', budget_code || '_FORECAST_20261130', budget_name || ' - Rolling Forecast', 'ROLLING', 'FORECAST',
+       fiscal_year, start_period_id, (SELECT MAX(fiscal_period_id) FROM f), budget_header_id, 'DRAFT', 1
+FROM budget_header WHERE budget_header_id = 1010
+"""
