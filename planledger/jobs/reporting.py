@@ -205,3 +205,24 @@ def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit sample of plan lines with probability proportional to amount (interval 250,000)."""
     t = PlanningTables(spark, data_dir)
     return rep.monetary_unit_sample(t.budget_line, PLAN_BUDGET, interval=250000.0)
+
+
+def account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final amounts and line counts of every budget rolled up the chart-of-accounts tree."""
+    t = PlanningTables(spark, data_dir)
+    return rep.account_rollup(t.budget_line, t.gl_account)
+
+
+ACCOUNT_ROLLUP_SQL = """
+WITH RECURSIVE up(gl_account_id, ancestor_id, path) AS (
+  SELECT gl_account_id, gl_account_id, [gl_account_id] FROM gl_account
+  UNION ALL
+  SELECT u.gl_account_id, a.parent_account_id, list_append(u.path, a.parent_account_id)
+  FROM up u JOIN gl_account a ON a.gl_account_id = u.ancestor_id
+  JOIN gl_account p ON p.gl_account_id = a.parent_account_id
+  WHERE NOT list_contains(u.path, a.parent_account_id))
+SELECT l.budget_header_id, up.ancestor_id AS gl_account_id, a.account_number, CAST(a.account_level AS INTEGER) AS account_level,
+       CAST(SUM(l.original_amount + l.adjusted_amount) AS DECIMAL(19,4)) AS final_amount, COUNT(*) AS line_count
+FROM budget_line l JOIN up USING (gl_account_id) JOIN gl_account a ON a.gl_account_id = up.ancestor_id
+GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from planledger.functions.money import MONEY, final_amount, sum_money
 from planledger.functions.text import entity_code
 from planledger.functions.topk import top_k_per_group
+from planledger.operators.hierarchy import parent_chains
 
 CELL = ["gl_account_id", "cost_center_id", "fiscal_period_id"]
 
@@ -233,3 +234,25 @@ def changed_budgets(lines: DataFrame, since: Column) -> DataFrame:
     """Budget ids with a line modified at or after ``since``."""
     return (lines.filter(F.col("last_modified_date_time") >= since)
             .select("budget_header_id").distinct())
+
+
+def account_rollup(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Budget totals rolled up the chart-of-accounts tree.
+
+    Per budget and every account, the final amount and line count of lines
+    on that account or any account below it (following parent_account_id).
+    The chart of accounts is a small fixed table, so its ancestor pairs are
+    broadcast; lines are summed per (budget, account) before the join.
+    """
+    chains = parent_chains(accounts, "gl_account_id", "parent_account_id", None, stop_on_revisit=True)
+    pairs = chains.select(F.col("node_id").alias("gl_account_id"),
+                          F.explode(F.transform("chain", lambda e: e["id"])).alias("ancestor_id"))
+    per_account = lines.groupBy("budget_header_id", "gl_account_id").agg(
+        F.sum(final_amount()).alias("_amount"), F.count(F.lit(1)).alias("_n"))
+    rolled = (per_account.join(F.broadcast(pairs), "gl_account_id")
+              .groupBy("budget_header_id", F.col("ancestor_id").alias("gl_account_id"))
+              .agg(sum_money("_amount").alias("final_amount"), F.sum("_n").cast("long").alias("line_count")))
+    attrs = accounts.select("gl_account_id", "account_number", "account_level")
+    return rolled.join(F.broadcast(attrs), "gl_account_id").select(
+        "budget_header_id", "gl_account_id", "account_number", F.col("account_level").cast("int"),
+        "final_amount", "line_count")
