@@ -83,13 +83,25 @@ def variance_cells(lines: DataFrame, base_id: int, comparison_id: int,
 
 
 def budget_variance(lines: DataFrame, base_id: int, comparison_id: int,
-                    threshold_pct: float = 100.0) -> DataFrame:
+                    threshold_pct: float = 100.0, fiscal_year: int | None = None,
+                    cost_center_id: int | None = None, account_type: str | None = None,
+                    periods: DataFrame | None = None, accounts: DataFrame | None = None) -> DataFrame:
     """Variance of one budget against another per cell, with direction and a threshold flag.
 
     variance = comparison - base; variance_pct = variance / base * 100 with a
     signed base (NULL at 0).  The direction ignores the account type.  The
-    threshold flags rows, it does not filter them.
+    threshold flags rows, it does not filter them.  Optional filters keep one
+    fiscal year (needs ``periods``), one cost center or one account type
+    (needs ``accounts``); each is applied to the lines before aggregating.
     """
+    if cost_center_id is not None:
+        lines = lines.filter(F.col("cost_center_id") == cost_center_id)
+    if fiscal_year is not None:
+        year = periods.filter(F.col("fiscal_year") == fiscal_year).select("fiscal_period_id")
+        lines = lines.join(F.broadcast(year), "fiscal_period_id", "left_semi")
+    if account_type is not None:
+        kind = accounts.filter(F.col("account_type") == account_type).select("gl_account_id")
+        lines = lines.join(F.broadcast(kind), "gl_account_id", "left_semi")
     cells = variance_cells(lines, base_id, comparison_id)
     variance = (F.col("comparison_amount") - F.col("base_amount")).cast(MONEY)
     pct = F.when(F.col("base_amount") != 0,

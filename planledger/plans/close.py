@@ -40,6 +40,16 @@ def purge_derived_budgets(store) -> int:
     return removed
 
 
+def purge_journals(store, condition) -> int:
+    """Remove journals matching ``condition`` (a Column over journal columns) and their lines, lines first."""
+    journals = store.journal
+    doomed = journals.filter(condition).select("journal_id")
+    removed = doomed.count()
+    store.replace("journal_line", store.journal_line.join(doomed, "journal_id", "left_anti"))
+    store.replace("journal", journals.join(doomed, "journal_id", "left_anti"))
+    return removed
+
+
 def refresh_budget_summary(store, summary_path: str, since: dt.datetime) -> DataFrame:
     """Recompute the stored summary only for budgets whose lines changed since ``since``.
 

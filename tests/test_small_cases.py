@@ -334,3 +334,23 @@ def test_close_readiness_by_close_type(spark):
     assert got == {1: (["PENDING_JOURNALS"], True), 2: (["PRIOR_OPEN", "PENDING_JOURNALS"], False),
                    3: (["PRIOR_OPEN", "PENDING_JOURNALS"], False), 4: (["INVALID_PERIOD"], False),
                    5: (["ALREADY_CLOSED"], False)}
+
+
+def test_entity_list_sources(spark, company):
+    xml = ('<Entities><Entity Code="US" Name="US unit" Include="1"/><Entity Code="EU" Name="EU unit" Include="0"/>'
+           '<Entity Code="AP" Name="AP unit"/></Entities>')
+    assert {r.entity_code for r in ic.entity_list(company, xml=xml).collect()} == {"US", "AP"}
+    assert {r.entity_code for r in ic.entity_list(company, codes="US, EU").collect()} == {"US", "EU"}
+    assert {r.entity_code for r in ic.entity_list(company, mapping={"CC001": "HQ"}).collect()} == \
+        {"HQ", "CC002", "CC003", "CC004", "CC005"}
+
+
+def test_variance_filters(spark):
+    lines = frame(spark, "budget_line", [
+        {"budget_line_item_id": i, "budget_header_id": b, "gl_account_id": 1, "cost_center_id": c,
+         "fiscal_period_id": p, "original_amount": 10 * i} for i, (b, c, p) in enumerate(
+            [(1, 1, 202601), (2, 1, 202601), (1, 2, 202501), (2, 2, 202501)], 1)])
+    periods = calendar(spark, 2026).unionByName(calendar(spark, 2025))
+    only_2026 = rep.budget_variance(lines, 1, 2, fiscal_year=2026, periods=periods).collect()
+    assert [(r.cost_center_id, r.variance) for r in only_2026] == [(1, D("10"))]
+    assert rep.budget_variance(lines, 1, 2, cost_center_id=2).count() == 1

@@ -154,3 +154,12 @@ def test_refresh_summary_overwrites_only_changed_budgets(spark, store, work_dir)
     changed = close_plan.refresh_budget_summary(store, path, dt.datetime(2026, 10, 1)).count()
     assert changed <= everything
     assert spark.read.parquet(path).count() == everything
+
+
+def test_purge_journals_removes_lines_first(spark, store):
+    drafts = store.journal.filter(F.col("status_code") == "DRAFT").select("journal_id")
+    ids = {r.journal_id for r in drafts.collect()}
+    removed = close_plan.purge_journals(store, F.col("status_code") == "DRAFT")
+    assert removed == len(ids)
+    assert store.journal.filter(F.col("journal_id").isin(list(ids) or [-1])).count() == 0
+    assert store.journal_line.filter(F.col("journal_id").isin(list(ids) or [-1])).count() == 0
