@@ -25,3 +25,8 @@ def in_date(as_of: Column, start: Column, end: Column) -> Column:
 def sha256_hex(*parts: Column) -> Column:
     """Lower-case hex SHA-256 of the parts joined by '|'."""
     return F.sha2(F.concat_ws("|", *parts), 256)
+
+
+def ntz(value) -> Column:
+    """A wall-clock timestamp literal (timestamp_ntz), independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planledger.functions.text import ntz
 from planledger.operators import reporting as rep
 from planledger.sources.tables import PlanningTables
 
@@ -77,7 +78,7 @@ GROUP BY ALL
 def refresh_budget_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary rows of the budgets whose lines changed since 2026-10-01, to overwrite in a stored summary."""
     t = PlanningTables(spark, data_dir)
-    changed = rep.changed_budgets(t.budget_line, F.lit(SUMMARY_CHANGED_SINCE).cast("timestamp_ntz"))
+    changed = rep.changed_budgets(t.budget_line, ntz(SUMMARY_CHANGED_SINCE))
     lines = t.budget_line.join(F.broadcast(changed), "budget_header_id", "left_semi")
     return rep.budget_summary(lines, t.budget_header, t.gl_account, t.cost_center, t.fiscal_period).select(
         "budget_header_id", "gl_account_id", "cost_center_id", "fiscal_period_id", "final_amount", "line_count")

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from planledger.functions.text import ntz
+
 VERSION_ATTRS = ["cost_center_code", "cost_center_name", "parent_cost_center_id", "is_active", "allocation_weight"]
 
 
@@ -52,7 +54,7 @@ def version_cost_centers(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 def cost_centers_as_of(versions: DataFrame, instant: dt.datetime) -> DataFrame:
     """Active cost centers as they stood at an instant (valid_from <= t < valid_to)."""
-    t = F.lit(instant).cast("timestamp_ntz")
+    t = ntz(instant)
     return (versions.filter((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
                             & F.col("is_active"))
             .select("cost_center_id", "cost_center_code", "cost_center_name", "parent_cost_center_id",

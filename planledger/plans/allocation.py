@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planledger.functions.text import ntz
 from planledger.operators import allocation as al
 
 
@@ -109,5 +110,5 @@ def allocate_costs(store, budget_id: int, as_of: dt.date, run_time: dt.datetime,
     store.replace_budgets(store.conform("budget_line", posted))
     added = store.budget_line.filter((F.col("budget_header_id") == budget_id)
                                      & (F.col("source_system") == "ALLOCATION")
-                                     & (F.col("last_modified_date_time") == F.lit(run_time).cast("timestamp_ntz"))).count()
+                                     & (F.col("last_modified_date_time") == ntz(run_time))).count()
     return AllocationOutcome(results, warnings, waves, added)

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planledger.functions.text import ntz
 from planledger.operators import budgets as bu
 from planledger.operators import close as cl
 from planledger.operators import maintenance as mt
@@ -23,8 +24,8 @@ def lock_period(store, period_id: int, user_id: int, at: dt.datetime) -> DataFra
     """Close a period and lock every APPROVED budget spanning it; rewrites the calendar and headers."""
     periods = cl.close_period(store.fiscal_period, period_id, user_id, at)
     headers = cl.lock_budgets(store.budget_header, period_id, at).withColumn(
-        "modified_date_time", F.when(F.col("locked_date_time") == F.lit(at).cast("timestamp_ntz"),
-                                     F.lit(at).cast("timestamp_ntz")).otherwise(F.col("modified_date_time")))
+        "modified_date_time", F.when(F.col("locked_date_time") == ntz(at),
+                                     ntz(at)).otherwise(F.col("modified_date_time")))
     store.replace("fiscal_period", periods)
     store.replace("budget_header", headers.drop("is_locked"))
     return store.budget_header.withColumn("is_locked", F.col("locked_date_time").isNotNull())
@@ -56,7 +57,7 @@ def refresh_budget_summary(store, summary_path: str, since: dt.datetime) -> Data
     The summary is partitioned by budget, and only the changed budgets'
     partitions are overwritten.  Returns the rows written.
     """
-    changed = rep.changed_budgets(store.budget_line, F.lit(since).cast("timestamp_ntz"))
+    changed = rep.changed_budgets(store.budget_line, ntz(since))
     lines = store.budget_line.join(F.broadcast(changed), "budget_header_id", "left_semi")
     rows = rep.budget_summary(lines, store.budget_header, store.gl_account, store.cost_center, store.fiscal_period)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

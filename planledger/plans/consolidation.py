@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from planledger.functions.ids import number_rows
 from planledger.functions.money import MONEY
+from planledger.functions.text import ntz
 from planledger.operators import budgets as bu
 from planledger.operators import close as cl
 from planledger.operators import consolidation as co
@@ -65,7 +66,7 @@ def consolidate_budget(store: PlanningStore, source_id: int, run_time: dt.dateti
     all_lines = store.read("budget_line")
     first = all_lines.agg(F.max("budget_line_item_id").alias("m")).collect()[0]["m"] or 0
     numbered = number_rows(amounts, ["gl_account_id", "cost_center_id", "fiscal_period_id"], name="_n")
-    ts = F.lit(run_time).cast("timestamp_ntz")
+    ts = ntz(run_time)
     lines = numbered.select(
         (F.col("_n") + F.lit(int(first))).cast("long").alias("budget_line_item_id"),
         F.lit(new_id).cast("long").alias("budget_header_id"), "gl_account_id", "cost_center_id",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from planledger.functions.ids import number_rows
 from planledger.functions.money import MONEY
+from planledger.functions.text import ntz
 from planledger.operators import budgets as bu
 from planledger.operators import forecast as fc
 from planledger.plans.store import PlanningStore
@@ -57,7 +58,7 @@ def rolling_forecast(store: PlanningStore, base_id: int, run_date: dt.date, meth
     if dry_run:
         return ForecastOutcome(new_id, shown, 0, metrics)
     first = lines.agg(F.max("budget_line_item_id")).collect()[0][0] or 0
-    ts = F.lit(dt.datetime.combine(run_date, dt.time())).cast("timestamp_ntz")
+    ts = ntz(dt.datetime.combine(run_date, dt.time()))
     posted = number_rows(rows.filter(F.col("forecast_amount").isNotNull()),
                          ["gl_account_id", "cost_center_id", "fiscal_period_id"], name="_n")
     new_lines = posted.select(

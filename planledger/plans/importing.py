@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from planledger.functions.ids import number_rows
 from planledger.functions.money import MONEY
+from planledger.functions.text import ntz
 from planledger.operators import ingest as ing
+from planledger.session import checkpoint_root
 from planledger.sources.upload import MAX_MALFORMED_PER_FILE, parse_upload_lines
 
 CELL = ["budget_header_id", "gl_account_id", "cost_center_id", "fiscal_period_id"]
@@ -40,7 +42,7 @@ def _apply(store, accepted: DataFrame, run_time: dt.datetime, order: str) -> Non
         .persist()
     touched = latest.select("budget_header_id").distinct()
     current = store.budget_line.join(F.broadcast(touched), "budget_header_id", "left_semi")
-    ts = F.lit(run_time).cast("timestamp_ntz")
+    ts = ntz(run_time)
     upd = latest.filter(F.col("status") == "UPDATED").select(
         *CELL, F.col("original_amount").alias("_o"), F.col("adjusted_amount").alias("_a"),
         F.col("spread_method_code").alias("_s"), F.col("import_batch_id").alias("_b"), F.lit(True).alias("_hit"))
@@ -72,6 +74,7 @@ def import_staged(store, staged: DataFrame, run_time: dt.datetime, validation: s
     accepted rows (see ``_apply``) and counts inserted, updated, skipped and
     rejected rows separately.
     """
+    checkpoint_root(store.spark)
     resolved = ing.resolve_keys(ing.distinct_rows(staged), store.gl_account, store.cost_center, store.fiscal_period)
     verdicts = ing.validate_rows(resolved, store.budget_line, validation, duplicates)
     statused = ing.import_status(verdicts, duplicates).checkpoint(eager=True)
@@ -92,6 +95,7 @@ def import_upload(store, lines: DataFrame, budget_id: int, run_time: dt.datetime
     are imported.  Imported rows are stamped BULK_IMPORT with the file name
     as batch id.
     """
+    checkpoint_root(store.spark)
     parsed = parse_upload_lines(lines).checkpoint(eager=True)
     store.append("upload_quarantine", parsed.filter(F.col("is_malformed"))
                  .select("file_name", "line_number", "line_text"))

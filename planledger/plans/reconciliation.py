@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.ids import number_rows
+from planledger.functions.text import ntz
 from planledger.operators import close as cl
 from planledger.operators import intercompany as ic
 from planledger.plans.store import PlanningStore
@@ -73,7 +74,7 @@ def reconcile_intercompany(store: PlanningStore, budget_id: int, on: dt.date, ru
     journal_id = int(journals.agg(F.max("journal_id")).collect()[0][0] or 0) + 1
     first_line = int(store.read("journal_line").agg(F.max("journal_line_id")).collect()[0][0] or 0)
     number = ic.journal_number(on, run_id)
-    stamp = F.lit(run_time or dt.datetime.combine(on, dt.time())).cast("timestamp_ntz")
+    stamp = ntz(run_time or dt.datetime.combine(on, dt.time()))
     lines = numbered.select(
         (F.col("line_number") + F.lit(first_line)).cast("long").alias("journal_line_id"),
         F.lit(journal_id).cast("long").alias("journal_id"), F.col("line_number").cast("int"), "gl_account_id",
