@@ -175,3 +175,21 @@ def close_summary(spark, outcome: CloseOutcome) -> DataFrame:
     rows = [(s.step, s.name, s.status, s.rows, s.message, s.seconds, outcome.status) for s in outcome.steps]
     return spark.createDataFrame(rows, "step int, step_name string, status string, rows bigint, message string, "
                                        "seconds double, close_status string")
+
+
+def apply_cost_center_changes(store, current: DataFrame, run_time: dt.datetime) -> int:
+    """Rewrite the store's cost centers from the current state of the change feed.
+
+    ``current`` is ``streaming.jobs.current_cost_centers`` output: changed
+    attributes replace the snapshot's, new cost centers are added with their
+    attributes, deleted ones are gone.  Returns the number of cost centers.
+    """
+    attrs = ["cost_center_code", "cost_center_name", "parent_cost_center_id", "is_active", "allocation_weight"]
+    snapshot = store.cost_center
+    changed = current.select("cost_center_id", *[F.col(c).alias(f"_n_{c}") for c in attrs], "last_changed")
+    merged = (changed.join(snapshot, "cost_center_id", "left")
+              .withColumns({c: F.col(f"_n_{c}") for c in attrs})
+              .withColumn("valid_from", F.coalesce(F.col("last_changed"), F.col("valid_from"), ntz(run_time)))
+              .drop(*[f"_n_{c}" for c in attrs], "last_changed"))
+    store.replace("cost_center", store.conform("cost_center", merged))
+    return store.cost_center.count()

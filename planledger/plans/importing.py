@@ -119,3 +119,24 @@ def import_upload(store, lines: DataFrame, budget_id: int, run_time: dt.datetime
     counts = {r["status"]: r["n"] for r in statused.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     counts["MALFORMED"] = parsed.filter(F.col("is_malformed")).count()
     return ImportOutcome(statused, counts, failed)
+
+
+def merge_upserts(store, upserts: DataFrame, run_time: dt.datetime) -> dict:
+    """Merge the winning staged row per cell (from the upsert stream) into budget lines.
+
+    A cell that exists among the budget's non-allocation lines is updated in
+    place, any other becomes a new line; only the touched budgets'
+    partitions are rewritten.  Returns counts of updated and inserted cells.
+    """
+    checkpoint_root(store.spark)
+    touched = upserts.select("budget_header_id").distinct()
+    cells = (store.budget_line.join(F.broadcast(touched), "budget_header_id", "left_semi")
+             .filter(F.col("allocation_source_line_id").isNull())
+             .select(*CELL).distinct().withColumn("_exists", F.lit(True)))
+    marked = (upserts.join(cells, CELL, "left")
+              .withColumn("status", F.when(F.col("_exists").isNotNull(), F.lit("UPDATED")).otherwise(F.lit("INSERTED")))
+              .withColumn("spread_method_code", F.lit(None).cast("string"))
+              .drop("_exists")).checkpoint(eager=True)
+    counts = {r["status"]: r["n"] for r in marked.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+    _apply(store, marked, run_time, "row_id")
+    return counts

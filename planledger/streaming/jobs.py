@@ -203,3 +203,10 @@ def current_upserts(spark: SparkSession, log: ChangeLog) -> DataFrame:
     return latest.select("budget_header_id", "gl_account_id", "cost_center_id", "fiscal_period_id",
                          F.col("original_amount").cast(MONEY), F.col("adjusted_amount").cast(MONEY),
                          "row_id", "import_batch_id", "loaded_date_time")
+
+
+def write_journal_totals(spark: SparkSession, log: ChangeLog, journals: DataFrame, path: str) -> DataFrame:
+    """Upsert the current journal totals into a totals table at ``path`` (rewritten from the log)."""
+    totals = current_journal_totals(spark, log, journals)
+    totals.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -163,3 +163,20 @@ def test_purge_journals_removes_lines_first(spark, store):
     assert removed == len(ids)
     assert store.journal.filter(F.col("journal_id").isin(list(ids) or [-1])).count() == 0
     assert store.journal_line.filter(F.col("journal_id").isin(list(ids) or [-1])).count() == 0
+
+
+def test_stream_results_merge_into_the_store(spark, store, small_dir, work_dir):
+    from planledger.plans.importing import merge_upserts
+    from planledger.sources.tables import PlanningTables
+    from planledger.streaming import jobs as sj
+    t = PlanningTables(spark, small_dir)
+    log, _ = sj.budget_upsert_stream(spark, small_dir, t, sj.StreamPaths(os.path.join(work_dir, "upsert")))
+    upserts = sj.current_upserts(spark, log)
+    n = upserts.count()
+    before = store.budget_line.count()
+    counts = merge_upserts(store, upserts, RUN)
+    assert sum(counts.values()) == n
+    assert store.budget_line.count() == before + counts.get("INSERTED", 0)
+    cc_log = sj.cost_center_changes_stream(spark, small_dir, t.cost_center, sj.StreamPaths(os.path.join(work_dir, "cc")))
+    current = sj.current_cost_centers(spark, cc_log, t.cost_center)
+    assert close_plan.apply_cost_center_changes(store, current, RUN) == current.count()
