@@ -21,21 +21,36 @@ class AllocationRun:
     """
 
     def __init__(self, tables, budget_id: int, as_of: dt.date, factor_year: int | None = None,
-                 rule_ids: str | None = None, period_id: int | None = None):
+                 rule_ids: str | None = None, period_id: int | None = None, cache: bool = False):
         self.t = tables
         self.budget_id = budget_id
-        # Rules, parsed targets and the queue feed several steps; they are kept
-        # (memory, then disk) so documents are parsed and lines matched once.
-        self.rules = al.active_rules(tables.allocation_rule, as_of, rule_ids).persist()
-        self.targets = al.rule_targets(self.rules, tables.cost_center).persist()
+        self._cache = cache
+        self._kept: list[DataFrame] = []
+        # With ``cache``, rules, parsed targets and the queue (which feed several
+        # actions of a workflow) are kept in memory, then disk, until ``release``.
+        self.rules = self._keep(al.active_rules(tables.allocation_rule, as_of, rule_ids))
+        self.targets = self._keep(al.rule_targets(self.rules, tables.cost_center))
         lines = al.candidate_lines(tables.budget_line, budget_id, period_id)
-        self.queue = al.match_source_lines(self.rules, lines, tables.gl_account, tables.cost_center).persist()
+        self.queue = self._keep(al.match_source_lines(self.rules, lines, tables.gl_account, tables.cost_center))
         self._results: DataFrame | None = None
         self._waves: dict[bool, DataFrame] = {}
         year = factor_year if factor_year is not None else as_of.year
         self.factor_periods = tables.fiscal_period.filter(
             (F.col("fiscal_year") == year) & ~F.col("is_adjustment_period"))
 
+    def _keep(self, df: DataFrame, releasable: bool = True) -> DataFrame:
+        if self._cache:
+            df = df.persist()
+            if releasable:
+                self._kept.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop the rules, targets and queue this run kept in memory (results and waves stay readable)."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+
     def factors(self) -> DataFrame:
         return al.basis_factors(self.rules, self.targets, self.t.cost_center, self.t.budget_line,
                                 self.t.gl_account, self.factor_periods, self.budget_id)
@@ -49,20 +64,21 @@ class AllocationRun:
     def results(self) -> DataFrame:
         """Fixed-percentage and basis results in one shape (the factor stands in for the percentage).
 
-        Kept in memory (spilling to disk) for the waves and the gated results,
-        which both read it; a lost block is recomputed from its plan.
+        Built once per run and shared by the waves and the gated results; with
+        ``cache`` it is also kept for later actions (a lost block is recomputed
+        from its plan).
         """
         if self._results is None:
             cols = ["allocation_rule_id", "budget_line_item_id", "target_position", "target_cost_center_id",
                     "gl_account_id", "fiscal_period_id", "amount", "allocation_percentage", "allocated_amount"]
             basis = self.by_basis().withColumn("allocation_percentage", F.col("factor").cast("decimal(8,6)"))
-            self._results = self.fixed().select(*cols).unionByName(basis.select(*cols)).persist()
+            self._results = self._keep(self.fixed().select(*cols).unionByName(basis.select(*cols)), False)
         return self._results
 
     def waves(self, gate: bool = True) -> DataFrame:
         if gate not in self._waves:
             deps = al.rule_dependencies(self.t.allocation_rule)
-            self._waves[gate] = al.allocation_waves(self.results(), self.rules, deps, gate=gate).persist()
+            self._waves[gate] = self._keep(al.allocation_waves(self.results(), self.rules, deps, gate=gate), False)
         return self._waves[gate]
 
     def gated_results(self, gate: bool = True) -> DataFrame:
@@ -96,7 +112,7 @@ def allocate_costs(store, budget_id: int, as_of: dt.date, run_time: dt.datetime,
     known = store.budget_header.filter(F.col("budget_header_id") == budget_id).limit(1).count()
     if not known:
         raise AllocationRefused(f"budget {budget_id} does not exist")
-    run = AllocationRun(store, budget_id, as_of, rule_ids=rule_ids, period_id=period_id)
+    run = AllocationRun(store, budget_id, as_of, rule_ids=rule_ids, period_id=period_id, cache=True)
     if run.queue.limit(1).count() == 0:
         raise AllocationRefused(f"no active rule matches a line of budget {budget_id}")
     results = run.gated_results(gate)
@@ -104,6 +120,7 @@ def allocate_costs(store, budget_id: int, as_of: dt.date, run_time: dt.datetime,
     waves = run.waves(gate)
     if dry_run:
         return AllocationOutcome(results, warnings, waves, 0)
+    results.count()
     lines = store.budget_line.filter(F.col("budget_header_id") == budget_id)
     first = store.budget_line.agg((F.max("budget_line_item_id") + 1).alias("first_line_id"))
     posted = al.post_allocations(lines, results, budget_id, run_time, first, on_conflict)
@@ -111,4 +128,5 @@ def allocate_costs(store, budget_id: int, as_of: dt.date, run_time: dt.datetime,
     added = store.budget_line.filter((F.col("budget_header_id") == budget_id)
                                      & (F.col("source_system") == "ALLOCATION")
                                      & (F.col("last_modified_date_time") == ntz(run_time))).count()
+    run.release()
     return AllocationOutcome(results, warnings, waves, added)
