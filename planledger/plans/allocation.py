@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from planledger.functions.text import ntz
 from planledger.operators import allocation as al
+from planledger.session import checkpoint_root
 
 
 class AllocationRun:
@@ -26,8 +27,10 @@ class AllocationRun:
         self.budget_id = budget_id
         self._cache = cache
         self._kept: list[DataFrame] = []
-        # With ``cache``, rules, parsed targets and the queue (which feed several
-        # actions of a workflow) are kept in memory, then disk, until ``release``.
+        # Rules, parsed targets, the queue, results and waves feed several steps.
+        # With ``cache`` they are kept in memory (then disk) until ``release``;
+        # otherwise each is checkpointed once to the shared folder, so it is
+        # computed once and leaves nothing in the session's memory.
         self.rules = self._keep(al.active_rules(tables.allocation_rule, as_of, rule_ids))
         self.targets = self._keep(al.rule_targets(self.rules, tables.cost_center))
         lines = al.candidate_lines(tables.budget_line, budget_id, period_id)
@@ -39,10 +42,12 @@ class AllocationRun:
             (F.col("fiscal_year") == year) & ~F.col("is_adjustment_period"))
 
     def _keep(self, df: DataFrame, releasable: bool = True) -> DataFrame:
-        if self._cache:
-            df = df.persist()
-            if releasable:
-                self._kept.append(df)
+        if not self._cache:
+            checkpoint_root(df.sparkSession)
+            return df.checkpoint(eager=True)
+        df = df.persist()
+        if releasable:
+            self._kept.append(df)
         return df
 
     def release(self) -> None:
