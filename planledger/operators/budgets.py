@@ -42,7 +42,7 @@ def derive_forecast_header(headers: DataFrame, source_id: int, run_date: dt.date
                     F.lit("DRAFT").alias("status_code"), F.lit(1).cast("int").alias("version_number")))
 
 
-def is_derived(headers_cols: dict[str, Column] | None = None) -> Column:
+def is_derived() -> Column:
     """A derived budget: CONSOLIDATED, or a code containing '_FORECAST_'."""
     return (F.col("budget_type") == "CONSOLIDATED") | F.col("budget_code").contains("_FORECAST_")
 
