@@ -31,8 +31,12 @@ class ConsolidationOutcome:
 
 def consolidation_amounts(store: PlanningStore, source_id: int, mode: str = "rollup",
                           as_of: dt.date = dt.date(2026, 12, 31), max_depth: int = 10,
-                          include_zero: bool = True, precision: int | None = None) -> DataFrame:
-    """Consolidated cells of a budget: roll-up with netting, or own-node with adjacent eliminations."""
+                          include_zero: bool = True, precision: int | None = None,
+                          eliminations: bool = True) -> DataFrame:
+    """Consolidated cells of a budget: roll-up with netting, or own-node with adjacent eliminations.
+
+    With ``eliminations`` off, elimination_amount is 0 and final equals consolidated.
+    """
     lines = store.read("budget_line").filter(F.col("budget_header_id") == source_id)
     accounts, cost_centers = store.read("gl_account"), store.read("cost_center")
     if mode == "rollup":
@@ -41,12 +45,16 @@ def consolidation_amounts(store: PlanningStore, source_id: int, mode: str = "rol
         amounts = co.consolidate_own(lines, accounts, hi.active_tree(cost_centers, as_of, max_depth))
     else:
         raise ValueError(f"unknown consolidation mode {mode!r}")
+    if not eliminations:
+        amounts = amounts.withColumns({"elimination_amount": F.lit(0).cast("decimal(19,4)"),
+                                       "final_amount": F.col("consolidated_amount")})
     return co.finalize_amounts(amounts, include_zero=include_zero, precision=precision)
 
 
 def consolidate_budget(store: PlanningStore, source_id: int, run_time: dt.datetime, mode: str = "rollup",
                        as_of: dt.date = dt.date(2026, 12, 31), include_zero: bool = True,
-                       precision: int | None = None, dry_run: bool = False) -> ConsolidationOutcome:
+                       precision: int | None = None, eliminations: bool = True,
+                       dry_run: bool = False) -> ConsolidationOutcome:
     """Check eligibility, derive the DRAFT CONSOLIDATED header, and write the consolidated lines.
 
     Lines are written before the header.  A second run for the same source is
@@ -62,7 +70,8 @@ def consolidate_budget(store: PlanningStore, source_id: int, run_time: dt.dateti
         raise ConsolidationRefused(f"budget {source_id}: {verdict[0]['reason']}")
     ids = headers.agg(F.max("budget_header_id").alias("h")).collect()[0]
     new_id = int(ids["h"] or 0) + 1
-    amounts = consolidation_amounts(store, source_id, mode, as_of, include_zero=include_zero, precision=precision)
+    amounts = consolidation_amounts(store, source_id, mode, as_of, include_zero=include_zero, precision=precision,
+                                    eliminations=eliminations)
     all_lines = store.read("budget_line")
     first = all_lines.agg(F.max("budget_line_item_id").alias("m")).collect()[0]["m"] or 0
     numbered = number_rows(amounts, ["gl_account_id", "cost_center_id", "fiscal_period_id"], name="_n")

@@ -42,7 +42,7 @@ def _empty_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def parse_upload_lines(lines: DataFrame) -> DataFrame:
+def parse_upload_lines(lines: DataFrame, layout: list[str] | None = None) -> DataFrame:
     """Typed staging rows from raw upload lines, with malformed lines flagged.
 
     A trailing carriage return and a leading byte-order mark are removed;
@@ -52,7 +52,13 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     with at most 4 decimals.  An empty adjusted amount means 0, an empty
     original amount NULL, empty text NULL.  Codes are kept as written.
     Malformed lines keep their text and have every typed field NULL.
+    ``layout`` names the fields in file order when a file does not use the
+    standard order (``UPLOAD_FIELDS``); it must name all eight fields.
     """
+    order = list(layout) if layout is not None else UPLOAD_FIELDS
+    if sorted(order) != sorted(UPLOAD_FIELDS):
+        raise ValueError(f"layout must name the fields {UPLOAD_FIELDS}")
+    position = {name: i for i, name in enumerate(order)}
     text = F.regexp_replace(F.regexp_replace(F.col("line_text"), "\r$", ""), "^\ufeff", "")
     cleaned = (lines.withColumn("_text", text)
                .filter((F.col("line_number") != 1) & (F.trim(F.col("_text")) != "")))
@@ -60,12 +66,12 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     fields = F.transform(raw, _unquote)
     parsed = cleaned.withColumn("_fields", F.when(F.col("_text").rlike(_WELL_FORMED), fields))
 
-    def field(i: int) -> Column:
-        return F.try_element_at(F.col("_fields"), F.lit(i + 1))
+    def field(name: str) -> Column:
+        return F.try_element_at(F.col("_fields"), F.lit(position[name] + 1))
 
-    year = field(2).try_cast("smallint")
-    month = field(3).try_cast("smallint")
-    orig, adj = field(4), field(5)
+    year = field("fiscal_year").try_cast("smallint")
+    month = field("fiscal_month").try_cast("smallint")
+    orig, adj = field("original_amount"), field("adjusted_amount")
     orig_value = orig.try_cast("decimal(19,4)")
     adj_value = adj.try_cast("decimal(19,4)")
     amount_ok = (((orig == "") | (orig.rlike(_DECIMAL4) & orig_value.isNotNull()))
@@ -80,12 +86,12 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
 
     return parsed.select(
         "file_name", "line_number", "is_malformed",
-        typed(_empty_to_null(field(0)), "account_number"),
-        typed(_empty_to_null(field(1)), "cost_center_code"),
+        typed(_empty_to_null(field("account_number")), "account_number"),
+        typed(_empty_to_null(field("cost_center_code")), "cost_center_code"),
         typed(year, "fiscal_year"), typed(month, "fiscal_month"),
         typed(F.when(orig != "", orig_value), "original_amount"),
         typed(F.when(adj != "", adj_value).otherwise(F.lit(0).cast("decimal(19,4)")),
               "adjusted_amount"),
-        typed(_empty_to_null(field(6)), "spread_method_code"),
-        typed(_empty_to_null(field(7)), "notes"),
+        typed(_empty_to_null(field("spread_method_code")), "spread_method_code"),
+        typed(_empty_to_null(field("notes")), "notes"),
         F.col("line_text"))

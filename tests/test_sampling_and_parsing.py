@@ -81,3 +81,28 @@ def test_upload_parsing_matches_python_csv(spark, scale):
                                                                        fields[7] or None)
             assert r.original_amount == (decimal.Decimal(fields[4]) if fields[4] else None)
             assert r.adjusted_amount == (decimal.Decimal(fields[5]) if fields[5] else 0)
+
+
+def test_reading_csv_files_numbers_lines_per_file(spark, work_dir):
+    import os as _os
+    from planledger.sources.upload import parse_upload_lines, read_upload_files
+    header = "AccountNumber,CostCenterCode,FiscalYear,FiscalMonth,OriginalAmount,AdjustedAmount,SpreadMethodCode,Notes"
+    # Made-up upload files for the test.
+    files = {"a.csv": ["\ufeff" + header, '6110,NA-1,2026,3,10.50,,EVEN,"x, ""y"""', "", "bad,line"],
+             "b.csv": [header, "6110,NA-2,2026,4,1,2,,\r"]}
+    folder = _os.path.join(work_dir, "uploads")
+    _os.makedirs(folder)
+    for name, rows in files.items():
+        with open(_os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(rows))
+    lines = read_upload_files(spark, folder)
+    got = {(r.file_name, r.line_number): r.line_text for r in lines.collect()}
+    assert got[("a.csv", 2)].startswith("6110,NA-1") and got[("b.csv", 2)].startswith("6110,NA-2")
+    parsed = {(r.file_name, r.line_number): r for r in parse_upload_lines(lines).collect()}
+    assert set(parsed) == {("a.csv", 2), ("a.csv", 4), ("b.csv", 2)}
+    assert parsed[("a.csv", 2)].notes == 'x, "y"' and parsed[("a.csv", 4)].is_malformed
+    assert parsed[("b.csv", 2)].adjusted_amount == decimal.Decimal("2")
+    swapped = ["cost_center_code", "account_number", "fiscal_year", "fiscal_month", "original_amount",
+               "adjusted_amount", "spread_method_code", "notes"]
+    row = {(r.file_name, r.line_number): r for r in parse_upload_lines(lines, swapped).collect()}[("b.csv", 2)]
+    assert (row.account_number, row.cost_center_code) == ("NA-2", "6110")

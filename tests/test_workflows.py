@@ -180,3 +180,12 @@ def test_stream_results_merge_into_the_store(spark, store, small_dir, work_dir):
     cc_log = sj.cost_center_changes_stream(spark, small_dir, t.cost_center, sj.StreamPaths(os.path.join(work_dir, "cc")))
     current = sj.current_cost_centers(spark, cc_log, t.cost_center)
     assert close_plan.apply_cost_center_changes(store, current, RUN) == current.count()
+
+
+def test_consolidation_without_eliminations(spark, store):
+    from planledger.plans.consolidation import consolidation_amounts
+    amounts = consolidation_amounts(store, 1007, eliminations=False)
+    assert amounts.filter(F.col("elimination_amount") != 0).count() == 0
+    assert amounts.filter(F.col("final_amount") != F.col("consolidated_amount")).count() == 0
+    with_netting = consolidation_amounts(store, 1007)
+    assert with_netting.count() == amounts.count()
