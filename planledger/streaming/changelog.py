@@ -14,9 +14,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from planledger.sources.tables import SCHEMAS
 
@@ -38,9 +40,10 @@ def table_stream(spark: SparkSession, folder: str, name: str, glob: str | None =
 class ChangeLog:
     """Per-micro-batch output folders under ``path``, keyed by ``keys``."""
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], schema: StructType | None = None):
         self.path = path
         self.keys = list(keys)
+        self.schema = schema
 
     def batch_folder(self, batch_id: int) -> str:
         return os.path.join(self.path, f"batch_id={batch_id}")
@@ -50,8 +53,14 @@ class ChangeLog:
         rows.write.mode("overwrite").parquet(self.batch_folder(batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Every logged row with its batch_id."""
-        return spark.read.option("basePath", self.path).parquet(os.path.join(self.path, "batch_id=*"))
+        """Every logged row with its batch_id; empty (with the log's schema, if known) before any batch."""
+        try:
+            return spark.read.option("basePath", self.path).parquet(os.path.join(self.path, "batch_id=*"))
+        except AnalysisException:
+            if self.schema is None:
+                raise
+            fields = [f for f in self.schema.fields if f.name != "batch_id"]
+            return spark.createDataFrame([], StructType([*fields, StructField("batch_id", LongType())]))
 
     def latest(self, spark: SparkSession, order: Column | None = None) -> DataFrame:
         """The row per key with the highest ``order`` (default: the latest batch)."""

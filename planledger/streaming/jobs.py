@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from planledger.functions.money import MONEY, final_amount
 from planledger.operators import ingest as ing
@@ -48,7 +49,7 @@ def journal_totals_stream(spark: SparkSession, source_dir: str, paths: StreamPat
     totals = lines.groupBy("journal_id").agg(
         F.sum("debit_amount").alias("total_debits"), F.sum("credit_amount").alias("total_credits"),
         F.count(F.lit(1)).alias("line_count"), F.max("created_date_time").alias("last_line_at"))
-    log = ChangeLog(paths.table("journal_totals_log"), ["journal_id"])
+    log = ChangeLog(paths.table("journal_totals_log"), ["journal_id"], totals.schema)
     run_to_completion(totals, paths.checkpoint, log.write, "update", available_now)
     return log
 
@@ -78,7 +79,7 @@ def cost_center_changes_stream(spark: SparkSession, source_dir: str, snapshot: D
         F.max_by(F.struct("change_type", "changed_date_time", "change_id", *VERSION_ATTRS), order).alias("e"))
     flat = latest.select("cost_center_id", *[F.col(f"e.{c}").alias(c) for c in
                                              ("change_type", "changed_date_time", "change_id", *VERSION_ATTRS)])
-    log = ChangeLog(paths.table("cost_center_change_log"), ["cost_center_id"])
+    log = ChangeLog(paths.table("cost_center_change_log"), ["cost_center_id"], flat.schema)
     run_to_completion(flat, paths.checkpoint, log.write, "update", available_now)
     return log
 
@@ -110,7 +111,7 @@ def late_change_stream(spark: SparkSession, source_dir: str, periods: DataFrame,
             .filter(F.col("last_modified_date_time") > F.col("closed_date_time")))
     daily = late.groupBy(F.to_date("last_modified_date_time").alias("change_day"), "budget_header_id").agg(
         F.count(F.lit(1)).alias("late_lines"), F.sum(final_amount()).alias("late_amount"))
-    log = ChangeLog(paths.table("late_change_log"), ["change_day", "budget_header_id"])
+    log = ChangeLog(paths.table("late_change_log"), ["change_day", "budget_header_id"], daily.schema)
     run_to_completion(daily, paths.checkpoint, log.write, "update", available_now)
     return log
 
@@ -131,7 +132,9 @@ def import_validation_stream(spark: SparkSession, source_dir: str, t: PlanningTa
     warning) is judged within a micro-batch.
     """
     staged = table_stream(spark, source_dir, "budget_staging", glob).dropDuplicates(["row_id"])
-    partials = ChangeLog(paths.table("import_batch_partials"), ["import_batch_id", "batch_id"])
+    partials = ChangeLog(paths.table("import_batch_partials"), ["import_batch_id", "batch_id"], StructType.fromDDL(
+        "import_batch_id string, total_rows bigint, valid_rows bigint, invalid_rows bigint, "
+        "first_loaded timestamp_ntz, last_loaded timestamp_ntz"))
     quarantine = paths.table("import_quarantine")
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
@@ -170,7 +173,10 @@ def budget_upsert_stream(spark: SparkSession, source_dir: str, t: PlanningTables
     """
     staged = table_stream(spark, source_dir, "budget_staging", glob).dropDuplicates(["row_id"])
     cells = ["budget_header_id", "gl_account_id", "cost_center_id", "fiscal_period_id"]
-    log = ChangeLog(paths.table("budget_upsert_log"), cells)
+    log = ChangeLog(paths.table("budget_upsert_log"), cells, StructType.fromDDL(
+        "budget_header_id bigint, gl_account_id bigint, cost_center_id bigint, fiscal_period_id bigint, "
+        "original_amount decimal(19,4), adjusted_amount decimal(19,4), row_id bigint, "
+        "loaded_date_time timestamp_ntz, import_batch_id string"))
     quarantine = paths.table("upsert_quarantine")
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:

@@ -58,3 +58,14 @@ def test_cost_center_changes_ignore_arrival_order(spark, small_dir, work_dir):
     gone = latest_kind.filter(F.col("kind") == "DELETE").select("cost_center_id")
     assert current.join(gone, "cost_center_id").count() == 0
     assert deleted.count() >= 0
+
+
+def test_an_empty_feed_gives_empty_results(spark, small_dir, work_dir):
+    empty = os.path.join(work_dir, "empty-feed")
+    os.makedirs(empty)
+    journals = spark.read.parquet(table_path(small_dir, "journal"))
+    schema = spark.read.parquet(table_path(small_dir, "journal_line")).limit(0)
+    schema.write.parquet(os.path.join(work_dir, "nothing"))
+    log = sj.journal_totals_stream(spark, empty, sj.StreamPaths(os.path.join(work_dir, "s")), glob="*.parquet")
+    totals = sj.current_journal_totals(spark, log, journals)
+    assert totals.count() == 0 and "is_balanced" in totals.columns
