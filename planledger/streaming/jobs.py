@@ -99,20 +99,32 @@ def current_cost_centers(spark: SparkSession, log: ChangeLog, snapshot: DataFram
 
 
 def late_change_stream(spark: SparkSession, source_dir: str, periods: DataFrame, paths: StreamPaths,
-                       available_now: bool = True, glob: str | None = None) -> ChangeLog:
+                       available_now: bool = True, glob: str | None = None,
+                       watermark: str | None = None) -> ChangeLog:
     """Daily counts and amounts of budget-line changes made after their period closed.
 
-    Lines join the (static, small) calendar; a day's row is re-emitted each
-    time late lines for it arrive, so late arrivals are counted, not dropped.
+    Lines join the (static, small) calendar and are counted per event-time
+    day of last_modified_date_time (the day is the stream's event-time column,
+    taken from the wall-clock date, so it does not depend on the session time
+    zone).  By default the query runs in update mode: a day's row is
+    re-emitted whenever late lines for it arrive, so nothing is dropped.  With
+    a ``watermark`` (for example "2 days") it runs in append mode and emits
+    each day once the watermark passes it; lines later than the watermark are
+    then not counted.
     """
-    lines = table_stream(spark, source_dir, "budget_line", glob)
+    lines = (table_stream(spark, source_dir, "budget_line", glob)
+             .withColumn("_day", F.to_date("last_modified_date_time").cast("timestamp")))
+    if watermark is not None:
+        lines = lines.withWatermark("_day", watermark)
     closed = periods.filter(F.col("is_closed")).select("fiscal_period_id", "closed_date_time")
     late = (lines.join(F.broadcast(closed), "fiscal_period_id")
             .filter(F.col("last_modified_date_time") > F.col("closed_date_time")))
-    daily = late.groupBy(F.to_date("last_modified_date_time").alias("change_day"), "budget_header_id").agg(
-        F.count(F.lit(1)).alias("late_lines"), F.sum(final_amount()).alias("late_amount"))
+    daily = (late.groupBy("_day", "budget_header_id")
+             .agg(F.count(F.lit(1)).alias("late_lines"), F.sum(final_amount()).alias("late_amount"))
+             .select(F.to_date("_day").alias("change_day"), "budget_header_id", "late_lines", "late_amount"))
     log = ChangeLog(paths.table("late_change_log"), ["change_day", "budget_header_id"], daily.schema)
-    run_to_completion(daily, paths.checkpoint, log.write, "update", available_now)
+    mode = "update" if watermark is None else "append"
+    run_to_completion(daily, paths.checkpoint, log.write, mode, available_now)
     return log
 
 
