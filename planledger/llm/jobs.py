@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from planledger.llm.chat_format import maximal_conversations
 from planledger.llm.exact_dedup import exact_duplicates
 from planledger.llm.language_id import identify_language, train_language_id
+from planledger.llm.ngram_join import similar_documents
 from planledger.llm.packing import pack, token_pieces
 from planledger.llm.pii import PATTERNS, personal_data, shown_spans
 from planledger.llm.quality import score_quality, train_quality
@@ -80,3 +81,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(shown_spans(*PATTERNS), 256).alias("base_sha256"), shown_spans(*PATTERNS, "id").alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by a Jaccard similarity of 90 % or more of their three-word shingles."""
+    return similar_documents(table(spark, data_dir, "documents"), size=3, percent=90)
