@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.llm.chat_format import maximal_conversations
+from planledger.llm.decontaminate import contaminated
 from planledger.llm.exact_dedup import exact_duplicates
 from planledger.llm.language_id import identify_language, train_language_id
 from planledger.llm.ngram_join import similar_documents
@@ -86,3 +87,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by a Jaccard similarity of 90 % or more of their three-word shingles."""
     return similar_documents(table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the place and the likeness."""
+    return contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
