@@ -104,7 +104,8 @@ def vectors(rows: np.ndarray) -> pa.Array:
 def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Knots of the non-decreasing step-free curve from score to chance of label 1 (pool adjacent violators).
 
-    One row of either label is added at the ends, so no chance is exactly 0 or 1.
+    Each step leans towards the overall share by the weight of one row, so a
+    step of few rows decides little.
     """
     order = np.argsort(scores, kind="stable")
     x = np.concatenate([[scores.min()], scores[order], [scores.max()]]) if len(scores) else np.array([0.0, 1.0])
@@ -116,5 +117,5 @@ def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last, strict=True)]
     total = np.array(blocks)
-    chance = (total[:, 0] + 0.5 * 0.1) / (total[:, 1] + 0.1)
+    chance = np.maximum.accumulate((total[:, 0] + y.mean()) / (total[:, 1] + 1))
     return total[:, 2] / total[:, 1], chance

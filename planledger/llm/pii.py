@@ -17,6 +17,7 @@ PATTERNS = {
 }
 #: A word or key, then a token with digits: the lexical pattern and its instance.
 _CONTEXT = r"([\p{L}_-]{2,40}+(?:[=:]\x20?|\x20))([A-Za-z0-9+][A-Za-z0-9._@+-]*[0-9][A-Za-z0-9._@+-]*)"
+SHORTEST_IDENTIFIER = 6
 ROUNDS = 3
 #: A pattern is trusted from this score on, with so many different known instances.
 TRUSTED_SCORE, TRUSTED_INSTANCES = 0.8, 5
@@ -117,6 +118,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     near = near.withColumn("known", F.exists(F.concat(*(F.col(f"base.{k}") for k in PATTERNS)), lambda b: (
         (b["start"] < F.col("span.end")) & (b["end"] > F.col("span.start"))))).drop("base")
     near = written(near, "pii-contexts")
+    near = near.where(F.length("instance") >= SHORTEST_IDENTIFIER)
     good = trusted_patterns(near.select("pattern", "instance", "known")).select("pattern")
     sizes = near.groupBy("pattern").agg(F.count(F.lit(1)).alias("_rows")).join(good, "pattern")
     more = join_groups(near.where("not known"), sizes, ["pattern"], "_rows").where("_rows is not null") \
