@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.text import in_date
@@ -111,6 +111,12 @@ def hierarchy_closure(cost_centers: DataFrame) -> DataFrame:
         F.col("a.id").alias("ancestor_id"), "descendant_id", F.col("distance").cast("int"))
 
 
+def _padded_id(entry: Column) -> Column:
+    """The id in at least 10 digits; a longer one stays whole."""
+    text = entry["id"].cast("string")
+    return F.when(F.length(text) < 10, F.lpad(text, 10, "0")).otherwise(text)
+
+
 def _tree_from_chains(chains: DataFrame, max_depth: int | None) -> DataFrame:
     """Nodes whose chain ends at a root, with level, paths, weights and root-first ids."""
     root_first = F.reverse(F.col("chain"))
@@ -123,7 +129,7 @@ def _tree_from_chains(chains: DataFrame, max_depth: int | None) -> DataFrame:
         F.element_at(F.col("chain"), 1)["parent"].alias("parent_cost_center_id"),
         (F.size("chain") - 1).cast("int").alias("level"),
         F.array_join(F.transform(root_first, lambda e: e["name"]), " > ").alias("name_path"),
-        F.array_join(F.transform(root_first, lambda e: F.lpad(e["id"].cast("string"), 10, "0")), "/")
+        F.array_join(F.transform(root_first, _padded_id), "/")
         .alias("sort_path"),
         F.aggregate(root_first, start, lambda acc, e: F.round(acc * e["weight"].cast(WEIGHT_FACTOR), 10)
                     .cast(CUMULATIVE)).alias("cumulative_weight"),

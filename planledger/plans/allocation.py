@@ -76,18 +76,18 @@ class AllocationRun:
         if self._results is None:
             cols = ["allocation_rule_id", "budget_line_item_id", "target_position", "target_cost_center_id",
                     "gl_account_id", "fiscal_period_id", "amount", "allocation_percentage", "allocated_amount"]
-            basis = self.by_basis().withColumn("allocation_percentage", F.col("factor").cast("decimal(8,6)"))
+            basis = self.by_basis().withColumn("allocation_percentage", F.col("factor").cast("decimal(28,6)"))
             self._results = self._keep(self.fixed().select(*cols).unionByName(basis.select(*cols)), False)
         return self._results
 
     def waves(self, gate: bool = True) -> DataFrame:
         if gate not in self._waves:
-            deps = al.rule_dependencies(self.t.allocation_rule)
+            deps = al.rule_dependencies(self.t.allocation_rule, max_depth=None)
             self._waves[gate] = self._keep(al.allocation_waves(self.results(), self.rules, deps, gate=gate), False)
         return self._waves[gate]
 
     def gated_results(self, gate: bool = True) -> DataFrame:
-        """Results of the rules that run: not on a cycle and, with ``gate``, with a productive prerequisite."""
+        """Results of the rules that run: not on a cycle and, with ``gate``, with every prerequisite run."""
         ran = self.waves(gate).filter(F.col("status") == "RAN").select("allocation_rule_id", "wave")
         return self.results().join(ran, "allocation_rule_id")
 

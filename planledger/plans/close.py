@@ -15,8 +15,8 @@ from planledger.operators import budgets as bu
 from planledger.operators import close as cl
 from planledger.operators import maintenance as mt
 from planledger.operators import reporting as rep
-from planledger.plans.allocation import AllocationRefused, allocate_costs
-from planledger.plans.consolidation import ConsolidationRefused, consolidate_budget
+from planledger.plans.allocation import allocate_costs
+from planledger.plans.consolidation import consolidate_budget
 from planledger.plans.reconciliation import reconcile_intercompany
 
 
@@ -139,10 +139,10 @@ def financial_close(store, period_id: int, user_id: int, run_time: dt.datetime,
             log("CONSOLIDATE", "SKIPPED", 0, f"reusing consolidated budget {budget_id}", t0)
         else:
             try:
-                out = consolidate_budget(store, budget_id, run_time, mode="own")
+                out = consolidate_budget(store, budget_id, run_time, mode="own", as_of=period_end)
                 budget_id = out.budget_header_id
                 log("CONSOLIDATE", "COMPLETED", out.line_count, f"budget {budget_id}", t0)
-            except ConsolidationRefused as exc:
+            except Exception as exc:  # any failure is a finding of the close, refused or broken
                 failed = True
                 log("CONSOLIDATE", "FAILED", 0, str(exc), t0)
     if allocate and budget_id is not None:
@@ -150,18 +150,22 @@ def financial_close(store, period_id: int, user_id: int, run_time: dt.datetime,
         try:
             out = allocate_costs(store, budget_id, period_end, run_time, period_id=period_id)
             log("ALLOCATE", "COMPLETED", out.posted_lines, "", t0)
-        except AllocationRefused as exc:
+        except Exception as exc:
             failed = failed or close_type == "FINAL"
             log("ALLOCATE", "FAILED" if close_type == "FINAL" else "WARNING", 0, str(exc), t0)
     unreconciled = 0
     if reconcile and budget_id is not None:
         t0 = time.monotonic()
-        out = reconcile_intercompany(store, budget_id, period_end, run_id=uuid.uuid4().hex,
-                                     auto_adjust=close_type != "FINAL", mode="lines", run_time=run_time)
-        unreconciled = out.unreconciled
-        status = "FAILED" if close_type == "FINAL" and unreconciled else "COMPLETED"
-        failed = failed or status == "FAILED"
-        log("RECONCILE", status, out.adjustment_lines, f"{unreconciled} unreconciled pairs", t0)
+        try:
+            out = reconcile_intercompany(store, budget_id, period_end, run_id=uuid.uuid4().hex,
+                                         auto_adjust=close_type != "FINAL", mode="lines", run_time=run_time)
+            unreconciled = out.unreconciled
+            status = "FAILED" if close_type == "FINAL" and unreconciled else "COMPLETED"
+            failed = failed or status == "FAILED"
+            log("RECONCILE", status, out.adjustment_lines, f"{unreconciled} unreconciled pairs", t0)
+        except Exception as exc:
+            failed = True
+            log("RECONCILE", "FAILED", 0, str(exc), t0)
     if failed and close_type == "FINAL":
         return CloseOutcome("FAILED", steps, findings)
     t0 = time.monotonic()

@@ -66,6 +66,15 @@ def _apply(store, accepted: DataFrame, run_time: dt.datetime, order: str) -> Non
     latest.unpersist()
 
 
+def _one_per_cell(statused: DataFrame, *order: str) -> DataFrame:
+    """Accepted rows that a later accepted row (by ``order``) of the same cell replaces become SUPERSEDED."""
+    accepted = F.col("status").isin(*ACCEPTED)
+    last = statused.filter(accepted).groupBy(*CELL).agg(F.max(F.struct(*order)).alias("_last"))
+    return (statused.join(last, CELL, "left")
+            .withColumn("status", F.when(accepted & (F.struct(*order) < F.col("_last")), F.lit("SUPERSEDED"))
+                        .otherwise(F.col("status"))).drop("_last"))
+
+
 def import_staged(store, staged: DataFrame, run_time: dt.datetime, validation: str = "STRICT",
                   duplicates: str = "REJECT") -> ImportOutcome:
     """Resolve, validate and import staged rows into each row's target budget.
@@ -77,7 +86,7 @@ def import_staged(store, staged: DataFrame, run_time: dt.datetime, validation: s
     checkpoint_root(store.spark)
     resolved = ing.resolve_keys(ing.distinct_rows(staged), store.gl_account, store.cost_center, store.fiscal_period)
     verdicts = ing.validate_rows(resolved, store.budget_line, validation, duplicates)
-    statused = ing.import_status(verdicts, duplicates).checkpoint(eager=True)
+    statused = _one_per_cell(ing.import_status(verdicts, duplicates), "row_id").checkpoint(eager=True)
     errors = ing.error_rows(statused.withColumn("row_key", F.col("row_id").cast("string")),
                             ["import_batch_id", "row_key"])
     store.append("import_error", errors)
@@ -93,7 +102,8 @@ def import_upload(store, lines: DataFrame, budget_id: int, run_time: dt.datetime
     Malformed lines are quarantined with their text; a file with more than
     ``max_malformed`` malformed lines fails as a whole and none of its lines
     are imported.  Imported rows are stamped BULK_IMPORT with the file name
-    as batch id.
+    as batch id.  Where several files name one cell, the last file by name
+    wins and the other rows are SUPERSEDED.
     """
     checkpoint_root(store.spark)
     parsed = parse_upload_lines(lines).checkpoint(eager=True)
@@ -111,7 +121,7 @@ def import_upload(store, lines: DataFrame, budget_id: int, run_time: dt.datetime
         "spread_method_code", "notes")
     resolved = ing.resolve_keys(staged, store.gl_account, store.cost_center, store.fiscal_period)
     verdicts = ing.validate_rows(resolved, store.budget_line, validation, duplicates, order="line_number")
-    statused = ing.import_status(verdicts, duplicates).checkpoint(eager=True)
+    statused = _one_per_cell(ing.import_status(verdicts, duplicates), "import_batch_id", "line_number").checkpoint(eager=True)
     errors = ing.error_rows(statused.withColumn("row_key", F.col("line_number").cast("string")),
                             ["import_batch_id", "row_key"])
     store.append("import_error", errors)

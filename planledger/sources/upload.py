@@ -11,26 +11,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planledger.functions.ids import number_rows
+
 UPLOAD_FIELDS = ["account_number", "cost_center_code", "fiscal_year", "fiscal_month", "original_amount",
                  "adjusted_amount", "spread_method_code", "notes"]
 MAX_MALFORMED_PER_FILE = 1000
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*$"
-_FIELD_AT = rf"(?:^|,)({_FIELD})"
+# Possessive repetitions: they never give characters back, so a field of any length needs no stack.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+$"
+_FIELD_AFTER_COMMA = rf",({_FIELD})"
 _DECIMAL4 = r"^[+-]?(?:[0-9]+(?:\.[0-9]{0,4})?|\.[0-9]{1,4})$"
 
 
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files as (file_name, line_number, line_text), numbering lines from 1 per file.
 
-    Each file is read whole (upload files are bounded in size), so line
-    numbers are exact; many files are read in parallel.
+    A large file is read by several tasks; its lines are numbered by where
+    their part of the file begins and by their place in it.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value")
-    return files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line_text")) \
-        .select("file_name", (F.col("pos") + 1).cast("long").alias("line_number"), "line_text")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file_name"), F.col("value").alias("line_text"),
+        F.col("_metadata.file_block_start").alias("_part"), F.monotonically_increasing_id().alias("_place"))
+    return number_rows(lines, ["_part", "_place"], name="line_number", partition_by=["file_name"]) \
+        .select("file_name", "line_number", "line_text")
 
 
 def _unquote(field: Column) -> Column:
@@ -62,7 +66,7 @@ def parse_upload_lines(lines: DataFrame, layout: list[str] | None = None) -> Dat
     text = F.regexp_replace(F.regexp_replace(F.col("line_text"), "\r$", ""), "^\ufeff", "")
     cleaned = (lines.withColumn("_text", text)
                .filter((F.col("line_number") != 1) & (F.trim(F.col("_text")) != "")))
-    raw = F.regexp_extract_all(F.col("_text"), F.lit(_FIELD_AT), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(_FIELD_AFTER_COMMA), 1)
     fields = F.transform(raw, _unquote)
     parsed = cleaned.withColumn("_fields", F.when(F.col("_text").rlike(_WELL_FORMED), fields))
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,14 +26,24 @@ def table_stream(spark: SparkSession, folder: str, name: str, glob: str | None =
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read Parquet files of table ``name`` under ``folder`` as a stream with the table's schema.
 
-    ``glob`` selects the files (default ``<name>.parquet``; a folder holding
-    only that table's part files would use ``*.parquet``).  New files that
-    match are picked up by later micro-batches.
+    The table is the file ``<name>.parquet`` or a folder of that name with
+    part files; ``glob`` selects other files directly under ``folder``.  New
+    files that match are picked up by later micro-batches.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    table = f"{folder}/{name}.parquet"
+    files, path = _file_system(spark, table)
+    if glob is None and files.exists(path) and files.getFileStatus(path).isDirectory():
+        return reader.option("pathGlobFilter", "*.parquet").parquet(table)
+    return reader.option("pathGlobFilter", glob or f"{name}.parquet").parquet(folder)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """(the file system that holds ``path``, the path as it takes it)."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
 class ChangeLog:
@@ -54,13 +63,12 @@ class ChangeLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every logged row with its batch_id; empty (with the log's schema, if known) before any batch."""
-        try:
-            return spark.read.option("basePath", self.path).parquet(os.path.join(self.path, "batch_id=*"))
-        except AnalysisException:
-            if self.schema is None:
-                raise
+        batches = os.path.join(self.path, "batch_id=*")
+        files, pattern = _file_system(spark, batches)
+        if self.schema is not None and not files.globStatus(pattern):
             fields = [f for f in self.schema.fields if f.name != "batch_id"]
             return spark.createDataFrame([], StructType([*fields, StructField("batch_id", LongType())]))
+        return spark.read.option("basePath", self.path).parquet(batches)
 
     def latest(self, spark: SparkSession, order: Column | None = None) -> DataFrame:
         """The row per key with the highest ``order`` (default: the latest batch)."""
