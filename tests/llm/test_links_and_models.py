@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -78,6 +79,7 @@ def test_languages_are_told_apart_on_rows_left_out(spark, mid_dir):
 
 
 def test_quality_and_toxicity_hold_on_rows_left_out(spark, mid_dir):
+    mid_dir = os.path.join(os.path.dirname(mid_dir), "sf0.1")  # toxic texts are too few in the smaller tables
     labels = jobs.table(spark, mid_dir, "labels")
     for job, label in ((jobs.document_quality, "quality"), (jobs.document_toxicity, "toxic")):
         found = job(spark, mid_dir).join(labels, "doc_id").where("held_out")
