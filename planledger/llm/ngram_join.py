@@ -6,9 +6,9 @@ tokens are there, and only then are sets compared.
 
 Comparing all shingles with all groups would move the whole corpus many times.
 The matrix therefore has one token for each *segment* of a set: shingles are
-dealt into so many segments that two sets similar enough must agree on a whole
-segment (they differ in fewer shingles than there are segments).  An opened
-group then applies the same bound with the union of its real shingles.
+dealt into so many segments that two sets similar enough must agree on several
+whole segments (they differ in fewer shingles than there are segments).  An
+opened group then applies the same bound with the union of its real shingles.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.llm.components import connected_components
@@ -49,14 +49,23 @@ def size_classes(percent: int) -> np.ndarray:
     return np.array(sizes)
 
 
+def segment_plan(kind: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For size classes: (number of segments, tokens that two similar sets share at least).
+
+    Two sets, the smaller of size a, differ in at most a * (100 - percent) / percent
+    shingles and so in as many segments.  All other segments are equal; one of
+    them may be empty and have no token.
+    """
+    differ = (size_classes(percent)[kind + 1] - 1) * (100 - percent) // percent
+    spare = 2 + differ // 8
+    return differ + spare, spare - 1
+
+
 def segment_tokens(hashes: np.ndarray, count: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Matrix tokens of each set in a row, and the number of each.
 
-    Two sets with a Jaccard similarity of ``percent`` % or more, the smaller of
-    size a, differ in at most a * (100 - percent) / percent shingles.  With two
-    segments more than that they agree on two, so segments that are empty need a
-    token only in a set that has several.  A set also takes part in the class
-    below its own if a similar smaller set can be there.
+    Segments that are empty have a token only in a set that has several.  A set
+    also takes part in the class below its own if a similar smaller set can be there.
     """
     classes = size_classes(percent)
     owners, tokens = [], []
@@ -67,7 +76,7 @@ def segment_tokens(hashes: np.ndarray, count: np.ndarray, percent: int) -> tuple
         if not len(rows):
             continue
         of = kind[rows]
-        segments = (classes[of + 1] - 1) * (100 - percent) // percent + 2
+        segments = segment_plan(of, percent)[0]
         first = np.concatenate([[0], np.cumsum(segments)])
         place = np.full(len(count), -1)
         place[rows] = np.arange(len(rows))
@@ -94,6 +103,12 @@ def segment_tokens(hashes: np.ndarray, count: np.ndarray, percent: int) -> tuple
     return np.concatenate(tokens)[order], np.bincount(owner, minlength=len(count))
 
 
+def least_shared(count: np.ndarray, percent: int) -> np.ndarray:
+    """Tokens that a set of each size shares at least with any similar set."""
+    lowest = np.searchsorted(size_classes(percent), -(-count * percent // 100), "right") - 1
+    return segment_plan(np.maximum(lowest, 0), percent)[1]
+
+
 def cell_links(sets: list[np.ndarray], copies: np.ndarray, visitor: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Within one opened group: (place of each set's smallest linked companion or itself, number of rows it links with).
 
@@ -149,45 +164,32 @@ def cell_links(sets: list[np.ndarray], copies: np.ndarray, visitor: np.ndarray,
 def _opened(rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Columns a, b and links: a spanning link and the number of linked rows for each set in each opened cell."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, copies, cells = (batch.column(k) for k in (1, 2, 3))
-            row = 0
-            for hashes, count in shingle_sets(batch.column(0), size):
-                ends = np.concatenate([[0], np.cumsum(count)])
-                here = cells.slice(row, len(count))
-                places = pa.array(np.repeat(np.arange(len(count)), here.value_lengths().to_numpy()), pa.int64())
-                flat, raw = here.flatten(), hashes.tobytes()
-                blobs = [raw[8 * a: 8 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [*flat.flatten(), ids.slice(row, len(count)).take(places), copies.slice(row, len(count)).take(places),
-                     pa.array([blobs[k] for k in places.to_pylist()], pa.binary())],
-                    ["group", "from_group", "visitor", "id", "copies", "shingles"])
-                row += len(count)
-
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, []
 
         def close() -> Iterator[pa.RecordBatch]:
             if len(held) > 1:
                 ids, copies, visitor, found = (list(x) for x in zip(*held, strict=True))
-                parent, links = cell_links([np.frombuffer(x, np.uint64) for x in found], np.array(copies), np.array(visitor), percent)
+                parent, links = cell_links(found, np.array(copies), np.array(visitor), percent)
                 ids = np.array(ids)
                 some = links > 0
                 yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (ids, ids[parent], links)], ["a", "b", "links"])
 
         for batch in batches:
-            columns = [batch.column(name).to_pylist() for name in ("group", "from_group", "id", "copies", "visitor", "shingles")]
-            for group, other, *row in zip(*columns, strict=True):
-                if (group, other) != key:
+            sets = []
+            for hashes, count in shingle_sets(batch.column(5), size):
+                sets += np.split(hashes, np.cumsum(count)[:-1])
+            for group, part, *row in zip(*(batch.column(k).to_pylist() for k in range(5)), sets, strict=True):
+                if (group, part) != key:
                     yield from close()
-                    key, held = (group, other), []
+                    key, held = (group, part), []
                 held.append(row)
         yield from close()
 
-    dealt = rows.select("text", "id", "copies", "cells").mapInArrow(
-        sets, "group long, from_group long, visitor boolean, id long, copies long, shingles binary")
-    return dealt.repartition("group", "from_group").sortWithinPartitions("group", "from_group") \
+    # Texts travel instead of their sets, which take more room.
+    return rows.select(F.explode("cells").alias("cell"), "id", "copies", "text") \
+        .select("cell.group", "cell.part", "id", "copies", "cell.visitor", "text") \
+        .repartition("group", "part").sortWithinPartitions("group", "part") \
         .mapInArrow(cells, "a long, b long, links long")
 
 
@@ -215,30 +217,45 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
             numbers.append(number)
         bounds = pa.array(np.concatenate([[0], np.cumsum(np.concatenate(numbers))]), pa.int32())
         lists = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(tokens).view(np.int64)))
-        return [np.concatenate(sizes), np.concatenate(keys).view(np.int64), lists]
+        count = np.concatenate(sizes)
+        return [count, np.concatenate(keys).view(np.int64), least_shared(count, percent), lists]
 
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = written(scored(texts, "n long, set long, tokens array<long>", outline, "id"), "shingle-sets")
-    exploded = sets.select("set", "n", F.explode("tokens").alias("token"))
+    sets = written(scored(texts, "n long, set long, needed long, tokens array<long>", outline, "id"), "shingle-sets")
+    exploded = sets.select("set", "n", "needed", F.explode("tokens").alias("token"))
     shared = exploded.groupBy("token").agg(F.min("set").alias("home"), F.max("set").alias("last")).where("home < last").drop("last")
     near = written(exploded.join(shared, "token").distinct(), "shared-tokens")
+    enough = near.groupBy("set").agg(F.count(F.lit(1)).alias("tokens"), F.max("needed").alias("needed")).where("tokens >= needed")
+    near = near.join(enough.select("set"), "set", "left_semi")
 
     # Groups: sets whose tokens lead to the same home, in blocks of bounded size.
     homes = near.groupBy("set").agg(F.min("home").alias("home"), F.max("n").alias("n"))
     blocks = homes.groupBy("home").agg(F.count(F.lit(1)).alias("rows"), F.greatest(
         F.ceil(F.count(F.lit(1)) / GROUP_SETS), F.ceil(F.sum("n") / GROUP_SHINGLES)).alias("blocks"))
     grouped = written(join_groups(written(homes, "set-homes"), blocks, ["home"], "rows").select(
-        "set", F.xxhash64("home", F.pmod(F.xxhash64("set"), F.col("blocks"))).alias("group")), "set-groups")
-
-    # The matrix, and the groups that a set of another group must open.
-    entries = near.select("token", "set").join(grouped, "set")
-    matrix = entries.select("token", F.col("group").alias("other")).distinct()
-    visits = written(entries.join(matrix, "token").where("group < other").select("set", "group", "other").distinct(), "visits")
-    hosts = visits.select("group", "other").distinct().join(grouped.select("set", F.col("group").alias("other")), "other")
-    cell = lambda rows, visitor, group, other: rows.select("set", F.struct(
-        F.col(group).alias("group"), F.col(other).alias("from_group"), F.lit(visitor).alias("visitor")).alias("cell"))
-    cells = cell(grouped, False, "group", "group").unionByName(cell(hosts, False, "other", "group")) \
-        .unionByName(cell(visits, True, "other", "group")).groupBy("set").agg(F.collect_list("cell").alias("cells"))
+        "set", "n", F.xxhash64("home", F.pmod(F.xxhash64("set"), F.col("blocks"))).alias("group")), "set-groups")
+
+    # The matrix, and the groups where enough of a set's tokens are held by others.
+    entries = written(near.select("token", "set", "needed").join(grouped, "set"), "token-groups")
+    matrix = entries.groupBy("token", F.col("group").alias("other")).agg(F.count(F.lit(1)).alias("holders"))
+    opens = entries.join(matrix, "token").where("group < other or (group = other and holders > 1)") \
+        .groupBy("set", "group", "other").agg(F.count(F.lit(1)).alias("tokens"), F.max("needed").alias("needed")) \
+        .where("tokens >= needed").select("set", "group", "other")
+    opens = written(opens, "opened-groups")
+    visits, home = opens.where("group < other"), opens.where("group = other").select("set", "group")
+    # A group's visitors come in parts of bounded size, and its members are there for each part.
+    callers = visits.join(grouped.select("set", "n"), "set")
+    parts = callers.groupBy("other").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / GROUP_SETS), F.ceil(F.sum("n") / GROUP_SHINGLES)).alias("parts"))
+    hosts = parts.join(grouped.select("set", F.col("group").alias("other")), "other") \
+        .select("set", "other", F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part"))
+    callers = callers.join(parts, "other").select("set", "other", (F.pmod(F.xxhash64("set"), "parts") + 1).alias("part"))
+
+    def cell(rows: DataFrame, visitor: bool, group: str, part: Column) -> DataFrame:
+        return rows.select("set", F.struct(F.col(group).alias("group"), part.alias("part"), F.lit(visitor).alias("visitor")).alias("cell"))
+
+    cells = cell(home, False, "group", F.lit(0).cast("long")).unionByName(cell(hosts, False, "other", F.col("part"))) \
+        .unionByName(cell(callers, True, "other", F.col("part"))).groupBy("set").agg(F.collect_list("cell").alias("cells"))
 
     first = written(sets.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
     opened = texts.join(cells.join(first, "set"), "id")
