@@ -57,7 +57,7 @@ def segment_plan(kind: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray
     them may be empty and have no token.
     """
     differ = (size_classes(percent)[kind + 1] - 1) * (100 - percent) // percent
-    spare = 2 + differ // 8
+    spare = 2 + differ // 5
     return differ + spare, spare - 1
 
 
@@ -222,11 +222,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
 
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = written(scored(texts, "n long, set long, needed long, tokens array<long>", outline, "id"), "shingle-sets")
-    exploded = sets.select("set", "n", "needed", F.explode("tokens").alias("token"))
+    exploded = sets.select("set", F.explode("tokens").alias("token"))
     shared = exploded.groupBy("token").agg(F.min("set").alias("home"), F.max("set").alias("last")).where("home < last").drop("last")
     near = written(exploded.join(shared, "token").distinct(), "shared-tokens")
-    enough = near.groupBy("set").agg(F.count(F.lit(1)).alias("tokens"), F.max("needed").alias("needed")).where("tokens >= needed")
-    near = near.join(enough.select("set"), "set", "left_semi")
+    sizes = sets.select("set", "n", "needed").distinct()
+    enough = near.groupBy("set").agg(F.count(F.lit(1)).alias("tokens")).join(sizes, "set").where("tokens >= needed")
+    near = near.join(enough.drop("tokens"), "set")
 
     # Groups: sets whose tokens lead to the same home, in blocks of bounded size.
     homes = near.groupBy("set").agg(F.min("home").alias("home"), F.max("n").alias("n"))
