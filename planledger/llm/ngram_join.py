@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from planledger.llm.components import connected_components
 from planledger.llm.learning import scored
-from planledger.llm.tables import join_groups, written
+from planledger.llm.tables import HOT_GROUPS, join_groups, written
 from planledger.llm.textops import mix, shingles, text_slices, words
 
 #: A group holds about so many sets and shingles at most, so that one task compares any two groups in memory.
@@ -222,7 +222,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
 
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = written(scored(texts, "n long, set long, needed long, tokens array<long>", outline, "id"), "shingle-sets")
-    exploded = sets.select("set", F.explode("tokens").alias("token"))
+    first = written(sets.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
+    # One row speaks for all copies of a set that has very many; copies of the others fall together below.
+    many = first.where(F.col("copies") * HOT_GROUPS > sets.count()).select("set", F.col("id").alias("speaker"))
+    speakers = sets.join(F.broadcast(many), "set", "left").where("speaker is null or speaker = id")
+    # Tokens move once: counting them and finding the shared ones use the same partitions.
+    exploded = speakers.select("set", F.explode("tokens").alias("token")).repartition("token")
     shared = exploded.groupBy("token").agg(F.min("set").alias("home"), F.max("set").alias("last")).where("home < last").drop("last")
     near = written(exploded.join(shared, "token").distinct(), "shared-tokens")
     sizes = sets.select("set", "n", "needed").distinct()
@@ -258,7 +263,6 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     cells = cell(home, False, "group", F.lit(0).cast("long")).unionByName(cell(hosts, False, "other", F.col("part"))) \
         .unionByName(cell(callers, True, "other", F.col("part"))).groupBy("set").agg(F.collect_list("cell").alias("cells"))
 
-    first = written(sets.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
     opened = texts.join(cells.join(first, "set"), "id")
     found = written(_opened(opened, size, percent), "links-found")
     joined = connected_components(found.select("a", "b"))
