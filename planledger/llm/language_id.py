@@ -76,10 +76,12 @@ class LanguageModel:
         margins, known = [np.zeros((0, len(self.languages)))], [np.zeros(0, bool)]
         for _, _, data, offsets in text_slices(column):
             points, bounds = letters(data, offsets)
-            total, count = 0, 0
+            starts = bounds[:-1]
+            filled = starts < bounds[1:]
+            total, count = np.zeros((len(starts), len(self.languages))), 0
             for buckets in ngrams(points, bounds):
-                sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(self.weights[buckets], axis=0, dtype=np.float64)])
-                total = total + sums[bounds[1:]] - sums[bounds[:-1]]
+                if len(buckets):
+                    total[filled] += np.add.reduceat(np.take(self.weights, buckets, axis=0), starts[filled], axis=0, dtype=np.float64)
                 places = np.concatenate([[0], np.cumsum(buckets < BUCKETS)])
                 count = count + places[bounds[1:]] - places[bounds[:-1]]
             seen = np.concatenate([[0], np.cumsum(points != 32)])
