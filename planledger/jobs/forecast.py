@@ -301,3 +301,35 @@ SELECT 'FORECAST', budget_code || '_FORECAST_20261130', budget_name || ' - Rolli
        fiscal_year, start_period_id, (SELECT MAX(fiscal_period_id) FROM f), budget_header_id, 'DRAFT', 1
 FROM budget_header WHERE budget_header_id = 1010
 """
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which method would have forecast the rolling plan's 2026 amounts best from 2025, per account type."""
+    t = PlanningTables(spark, data_dir)
+    return fc.forecast_backtest(t.budget_line, t.budget_header, t.fiscal_period, t.gl_account, ROLLING_BUDGET, 2026, {
+        "WEIGHTED_AVERAGE": {"growth": GROWTH}, "LINEAR_TREND": {}, "EXPONENTIAL": {},
+        "SEASONAL": {"growth": SEASONAL_GROWTH, "seasonality": SEASONAL_FACTORS}})
+
+
+FORECAST_BACKTEST_SQL = _HISTORY_CTE.replace(
+    "AND p.fiscal_year >= (SELECT fiscal_year - 1 FROM budget_header WHERE budget_header_id = 1010)",
+    "AND p.fiscal_year = 2025") + """,
+m AS (SELECT fiscal_period_id, fiscal_month AS h FROM fiscal_period WHERE fiscal_year = 2026 AND fiscal_month <= 12),
+act AS (
+  SELECT gl_account_id, cost_center_id, fiscal_period_id, h,
+         CAST(SUM(original_amount + adjusted_amount) AS DOUBLE) AS actual
+  FROM budget_line JOIN m USING (fiscal_period_id) WHERE budget_header_id = 1010 GROUP BY ALL),
+c AS (SELECT b.*, act.h, act.actual, a.account_type
+      FROM b JOIN act USING (gl_account_id, cost_center_id) JOIN gl_account a USING (gl_account_id)),
+r AS (
+  SELECT 'WEIGHTED_AVERAGE' AS method, account_type, actual, weighted_average * pow(1.03, h) - actual AS error FROM c
+  UNION ALL SELECT 'LINEAR_TREND', account_type, actual, weighted_average + avg_trend * (n + h) - actual FROM c
+  UNION ALL SELECT 'EXPONENTIAL', account_type, actual, weighted_average * pow(1.02, h) - actual FROM c
+  UNION ALL SELECT 'SEASONAL', account_type, actual, weighted_average * (1 + 0.06 * h / 12)
+    * [0.90, 0.92, 0.95, 0.98, 1.00, 1.02, 1.03, 1.04, 1.05, 1.06, 1.10, 0.95][h] - actual FROM c),
+s AS (
+  SELECT method, account_type, COUNT(*) AS cell_count, AVG(abs(error)) AS mean_abs_error, AVG(error) AS mean_error,
+         CASE WHEN SUM(abs(actual)) <> 0 THEN SUM(abs(error)) / SUM(abs(actual)) END AS error_ratio
+  FROM r WHERE error IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY account_type ORDER BY mean_abs_error, method) AS INTEGER) AS error_rank FROM s
+"""

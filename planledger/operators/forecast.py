@@ -231,3 +231,35 @@ def forecast_vs_plan(rows: DataFrame, lines: DataFrame, plan_id: int) -> DataFra
             .select(*cells, F.coalesce(F.col("forecast_amount"), F.lit(0.0)).alias("forecast_amount"),
                     F.coalesce(F.col("plan_amount"), F.lit(0.0)).alias("plan_amount"))
             .withColumn("gap", F.col("plan_amount") - F.col("forecast_amount")))
+
+
+def forecast_backtest(lines: DataFrame, headers: DataFrame, periods: DataFrame, accounts: DataFrame, base_id: int,
+                      year: int, methods: dict[str, dict]) -> DataFrame:
+    """Errors of each method's forecast of ``year`` from the year before, per account type, with a rank.
+
+    ``methods`` maps a method to its arguments for ``forecast_amounts``.  All
+    methods are columns of one grid, which meets the actual amounts once.
+    Cells without a forecast or without an actual line do not count.
+    """
+    history = forecast_history(lines, headers, periods.filter(F.col("fiscal_year") == year - 1), base_id)
+    months = (periods.filter((F.col("fiscal_year") == year) & F.col("fiscal_month").between(1, 12))
+              .select("fiscal_period_id", "fiscal_month", F.col("fiscal_month").cast("int").alias("horizon")))
+    grid = forecast_grid(baseline_stats(series_trend(history)), months)
+    for method, arguments in methods.items():
+        grid = forecast_amounts(grid, method, **arguments).withColumnRenamed("forecast_amount", f"_by_{method}")
+    cells = [*SERIES, "fiscal_period_id"]
+    actual = (lines.filter(F.col("budget_header_id") == base_id)
+              .join(F.broadcast(months.select("fiscal_period_id")), "fiscal_period_id", "left_semi").groupBy(*cells)
+              .agg(F.sum(F.col("original_amount") + F.col("adjusted_amount")).cast("double").alias("actual")))
+    tried = F.explode(F.array(*[F.struct(F.lit(m).alias("method"), F.col(f"_by_{m}").alias("amount")) for m in methods]))
+    rows = (grid.join(actual, cells)
+            .join(F.broadcast(accounts.select("gl_account_id", "account_type")), "gl_account_id")
+            .select("account_type", "actual", tried.alias("f"))
+            .select("account_type", "f.method", "actual", (F.col("f.amount") - F.col("actual")).alias("error"))
+            .filter(F.col("error").isNotNull()))
+    size = F.sum(F.abs("actual"))
+    found = rows.groupBy("method", "account_type").agg(
+        F.count(F.lit(1)).alias("cell_count"), F.avg(F.abs("error")).alias("mean_abs_error"),
+        F.avg("error").alias("mean_error"), F.when(size != 0, F.sum(F.abs("error")) / size).alias("error_ratio"))
+    best = Window.partitionBy("account_type").orderBy("mean_abs_error", "method")  # one row per method
+    return found.withColumn("error_rank", F.row_number().over(best).cast("int"))

@@ -1,4 +1,4 @@
-"""Journals: totals, trial balance and line numbering."""
+"""Journals: totals, trial balance, line numbering, reversals and their effect on budgets."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.ids import number_rows
-from planledger.functions.money import MONEY, sum_money
+from planledger.functions.money import MONEY, final_amount, sum_money
 
 
 def journal_totals(journals: DataFrame, lines: DataFrame) -> DataFrame:
@@ -48,3 +48,54 @@ def renumber_journal_lines(lines: DataFrame) -> DataFrame:
                            order_by=["line_number", "journal_line_id"], name="new_line_number",
                            partition_by=["journal_id"])
     return numbered.select("journal_line_id", "journal_id", F.col("new_line_number").cast("int"))
+
+
+def budget_after_journals(budget_lines: DataFrame, journals: DataFrame, journal_lines: DataFrame,
+                          accounts: DataFrame) -> DataFrame:
+    """Budget, posted journal and final amount per (budget, account, cost center, period).
+
+    A journal line counts in its journal's budget and period: debit - credit on
+    accounts with a debit balance, credit - debit on the others.  Both kinds of
+    lines are stacked and summed in one shuffle; lines on unknown accounts and
+    of unknown journals fall away.
+    """
+    cell = ["budget_header_id", "gl_account_id", "cost_center_id", "fiscal_period_id"]
+    known = F.broadcast(accounts.select("gl_account_id", "normal_balance"))
+    posted = journals.filter(F.col("status_code") == "POSTED").select("journal_id", "budget_header_id",
+                                                                       "fiscal_period_id")
+    net = F.col("debit_amount") - F.col("credit_amount")
+    nothing = F.lit(0).cast(MONEY)
+    moved = (journal_lines.select("journal_id", "gl_account_id", "cost_center_id", "debit_amount", "credit_amount")
+             .join(posted, "journal_id").join(known, "gl_account_id")
+             .select(*cell, nothing.alias("_budget"),
+                     F.when(F.col("normal_balance") == "D", net).when(F.col("normal_balance") == "C", -net)
+                     .cast(MONEY).alias("_journal"), F.lit(1).alias("_lines")))
+    planned = (budget_lines.select(*cell, final_amount().alias("_budget")).join(known, "gl_account_id")
+               .select(*cell, "_budget", nothing.alias("_journal"), F.lit(0).alias("_lines")))
+    return (planned.unionByName(moved).groupBy(*cell)
+            .agg(sum_money("_budget").alias("budget_amount"), sum_money("_journal").alias("journal_amount"),
+                 F.sum("_lines").alias("journal_lines"))
+            .withColumn("final_amount", (F.col("budget_amount") + F.col("journal_amount")).cast(MONEY))
+            .select(*cell, "budget_amount", "journal_amount", "final_amount", "journal_lines"))
+
+
+def reversal_lines(journals: DataFrame, lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Lines that undo posted auto-reversing journals in their reversal period, with debit and credit swapped.
+
+    Journals marked as reversed or named by a reversing journal are not due.
+    status is NO_PERIOD without a known reversal period, PERIOD_CLOSED when that
+    period is closed, else REVERSED.
+    """
+    done = (journals.filter(F.col("reversed_from_journal_id").isNotNull())
+            .select(F.col("reversed_from_journal_id").alias("journal_id")).distinct())
+    calendar = periods.select(F.col("fiscal_period_id").alias("_period"), "period_start_date", "is_closed")
+    status = (F.when(F.col("_period").isNull(), "NO_PERIOD").when(F.col("is_closed"), "PERIOD_CLOSED")
+              .otherwise("REVERSED"))
+    due = (journals.filter((F.col("status_code") == "POSTED") & F.col("is_auto_reverse") & ~F.col("is_reversed"))
+           .join(done, "journal_id", "left_anti")
+           .join(F.broadcast(calendar), F.col("reversal_period_id") == F.col("_period"), "left")
+           .select("journal_id", F.col("reversal_period_id").alias("fiscal_period_id"),
+                   F.col("period_start_date").alias("posting_date"), status.alias("status")))
+    return lines.join(due, "journal_id").select(
+        "journal_line_id", "journal_id", "fiscal_period_id", "posting_date", "gl_account_id", "cost_center_id",
+        F.col("credit_amount").alias("debit_amount"), F.col("debit_amount").alias("credit_amount"), "status")

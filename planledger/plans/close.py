@@ -10,14 +10,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planledger.functions.ids import number_rows
 from planledger.functions.text import ntz
 from planledger.operators import budgets as bu
 from planledger.operators import close as cl
+from planledger.operators import journals as jr
 from planledger.operators import maintenance as mt
 from planledger.operators import reporting as rep
 from planledger.plans.allocation import allocate_costs
 from planledger.plans.consolidation import consolidate_budget
 from planledger.plans.reconciliation import reconcile_intercompany
+from planledger.session import checkpoint_root
 
 
 def lock_period(store, period_id: int, user_id: int, at: dt.datetime) -> DataFrame:
@@ -51,6 +54,45 @@ def purge_journals(store, condition) -> int:
     return removed
 
 
+def reverse_journals(store, run_time: dt.datetime) -> int:
+    """Write a reversing journal for each due one and mark the originals as reversed; returns journals written.
+
+    Lines are written before headers.  A reversing journal names its original,
+    so a second run finds nothing due.
+    """
+    checkpoint_root(store.spark)
+    journals = store.journal
+    lines = (jr.reversal_lines(journals, store.journal_line, store.fiscal_period)
+             .filter(F.col("status") == "REVERSED").checkpoint(eager=True))
+    heads = lines.select("journal_id", "fiscal_period_id", "posting_date").distinct()
+    last_journal = journals.agg(F.max("journal_id")).collect()[0][0] or 0
+    last_line = store.journal_line.agg(F.max("journal_line_id")).collect()[0][0] or 0
+    heads = (number_rows(heads, ["journal_id"], name="_new", start=last_journal + 1)
+             .withColumnRenamed("journal_id", "_old").checkpoint(eager=True))
+    written = heads.count()
+    if not written:
+        return 0
+    numbers = store.journal_line.select("journal_line_id", "line_number", "local_currency_code")
+    new_lines = (number_rows(lines, ["journal_id", "journal_line_id"], name="_line", start=last_line + 1)
+                 .join(numbers, "journal_line_id")
+                 .join(heads.select("_old", "_new"), F.col("journal_id") == F.col("_old"))
+                 .select(F.col("_line").alias("journal_line_id"), F.col("_new").alias("journal_id"), "line_number",
+                         "gl_account_id", "cost_center_id", "debit_amount", "credit_amount", "local_currency_code",
+                         F.lit("Automatic reversal").alias("description"), ntz(run_time).alias("created_date_time")))
+    originals = journals.select(F.col("journal_id").alias("_old"), "journal_number", "journal_type", "budget_header_id")
+    new_heads = heads.join(originals, "_old").select(
+        F.col("_new").alias("journal_id"), F.concat("journal_number", F.lit("-REV")).alias("journal_number"),
+        "journal_type", "budget_header_id", "fiscal_period_id", "posting_date",
+        F.lit("Automatic reversal").alias("description"), F.lit("POSTED").alias("status_code"),
+        F.lit(False).alias("is_auto_reverse"), F.lit(False).alias("is_reversed"),
+        F.col("_old").alias("reversed_from_journal_id"), ntz(run_time).alias("posted_date_time"))
+    marked = (journals.join(heads.select(F.col("_old").alias("journal_id"), F.lit(True).alias("_hit")), "journal_id", "left")
+              .withColumn("is_reversed", F.col("is_reversed") | F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit"))
+    store.append("journal_line", store.conform("journal_line", new_lines))
+    store.replace("journal", store.conform("journal", marked).unionByName(store.conform("journal", new_heads)))
+    return written
+
+
 def refresh_budget_summary(store, summary_path: str, since: dt.datetime) -> DataFrame:
     """Recompute the stored summary only for budgets whose lines changed since ``since``.
 

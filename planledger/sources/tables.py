@@ -61,6 +61,7 @@ SCHEMAS: dict[str, str] = {
         "allocation_percentage DECIMAL(8,6), last_modified_by_user_id BIGINT, "
         "last_modified_date_time TIMESTAMP_NTZ"
     ),
+    "intercompany_partner": "budget_line_item_id BIGINT, partner_entity_code STRING",
     "allocation_rule": (
         "allocation_rule_id BIGINT, rule_code STRING, rule_name STRING, rule_description STRING, "
         "rule_type STRING, allocation_method STRING, source_cost_center_id BIGINT, "
@@ -155,6 +156,10 @@ class PlanningTables:
     def budget_line(self) -> DataFrame:
         return self.table("budget_line")
 
+    @cached_property
+    def intercompany_partner(self) -> DataFrame:
+        return self.table("intercompany_partner")
+
     @cached_property
     def allocation_rule(self) -> DataFrame:
         return self.table("allocation_rule")
@@ -177,6 +182,7 @@ class PlanningTables:
 
 # Tables written by the import workflows.
 SCHEMAS.update({
-    "import_error": "import_batch_id STRING, row_key STRING, error_code STRING, severity STRING",
+    "import_error": "import_batch_id STRING, row_key STRING, error_code STRING, severity STRING, "
+                    "error_message STRING",
     "upload_quarantine": "file_name STRING, line_number BIGINT, line_text STRING",
 })

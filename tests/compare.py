@@ -13,7 +13,7 @@ import pandas as pd
 
 PLANNING_TABLES = ("fiscal_period", "gl_account", "budget_header", "close_request", "cost_center",
                    "cost_center_change", "budget_line", "allocation_rule", "journal", "journal_line",
-                   "budget_staging", "budget_upload", "lineitem", "part", "supplier")
+                   "budget_staging", "budget_upload", "intercompany_partner", "lineitem", "part", "supplier")
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:

@@ -189,3 +189,19 @@ def test_consolidation_without_eliminations(spark, store):
     assert amounts.filter(F.col("final_amount") != F.col("consolidated_amount")).count() == 0
     with_netting = consolidation_amounts(store, 1007)
     assert with_netting.count() == amounts.count()
+
+
+def test_reversed_journals_sum_to_zero_and_are_reversed_once(spark, store):
+    before = store.journal.count()
+    written = close_plan.reverse_journals(store, RUN)
+    journals = store.journal
+    assert journals.count() == before + written
+    pairs = journals.filter(F.col("reversed_from_journal_id").isNotNull()
+                            & (F.col("posted_date_time") == F.lit(RUN.isoformat(sep=" ")).cast("timestamp_ntz")))
+    assert pairs.count() == written
+    either = pairs.select(F.explode(F.array("journal_id", "reversed_from_journal_id")).alias("journal_id"),
+                          F.col("reversed_from_journal_id").alias("original"))
+    left_over = (store.journal_line.join(either, "journal_id").groupBy("original", "gl_account_id", "cost_center_id")
+                 .agg(F.sum(F.col("debit_amount") - F.col("credit_amount")).alias("net")).filter("net <> 0"))
+    assert left_over.count() == 0
+    assert close_plan.reverse_journals(store, RUN) == 0
