@@ -191,11 +191,12 @@ def test_consolidation_without_eliminations(spark, store):
     assert with_netting.count() == amounts.count()
 
 
-def test_reversed_journals_sum_to_zero_and_are_reversed_once(spark, store):
+def test_reversed_journals_sum_to_zero_and_are_reversed_once(spark, mid_store):
+    store = mid_store
     before = store.journal.count()
     written = close_plan.reverse_journals(store, RUN)
     journals = store.journal
-    assert journals.count() == before + written
+    assert written > 0 and journals.count() == before + written
     pairs = journals.filter(F.col("reversed_from_journal_id").isNotNull()
                             & (F.col("posted_date_time") == F.lit(RUN.isoformat(sep=" ")).cast("timestamp_ntz")))
     assert pairs.count() == written
