@@ -191,8 +191,9 @@ def test_consolidation_without_eliminations(spark, store):
     assert with_netting.count() == amounts.count()
 
 
-def test_reversed_journals_sum_to_zero_and_are_reversed_once(spark, mid_store):
-    store = mid_store
+def test_reversed_journals_sum_to_zero_and_are_reversed_once(spark, mid_dir, work_dir):
+    store = PlanningStore.create_from(spark, mid_dir, os.path.join(work_dir, "reversals"),
+                                      tables=("journal", "journal_line", "fiscal_period"))
     before = store.journal.count()
     written = close_plan.reverse_journals(store, RUN)
     journals = store.journal
