@@ -15,8 +15,13 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A word or key, then a token with digits: the lexical pattern and its instance.
-_CONTEXT = r"([\p{L}_-]{2,40}+(?:[=:]\x20?|\x20))([A-Za-z0-9+][A-Za-z0-9._@+-]*[0-9][A-Za-z0-9._@+-]*)"
+#: A word or key: the lexical pattern, of so many characters at most.
+_WORD, _WORD_LENGTH = r"[\p{L}_-]{2,40}+(?:[=:]\x20?|\x20)", 42
+#: An unknown instance: numbers in groups such as (030) 123 4567, or a token with digits.
+_NUMBER = r"(?:\([0-9]++\)|[0-9]++(?:-[0-9]++)*+)(?!\.?[A-Za-z0-9_@+-])"
+_TOKEN = r"[A-Za-z0-9+][A-Za-z0-9._@+-]*[0-9][A-Za-z]*+(?:[._@+-]++[A-Za-z]++)*+"
+_CONTEXT = rf"({_WORD})({_NUMBER}(?:[\x20/]{_NUMBER})++|{_TOKEN})"
+#: Only unknown instances of this length or more are taken for identifiers.
 SHORTEST_IDENTIFIER = 6
 ROUNDS = 3
 #: A pattern is trusted from this score on, with so many different known instances.
@@ -47,21 +52,26 @@ _NEEDS = {
     "phone": lambda text: text.contains("+"),
 }
 _SPANS = "array<struct<start:int,end:int,hit:string>>"
+_PLACED = "array<struct<start:int,end:int,hit:string,before:string>>"
 
 
 def matches(text: Column, pattern: str, needed: Column) -> Column:
-    """All matches of ``pattern`` from the left, as (start, end, hit) in characters; empty unless ``needed`` holds."""
+    """All matches of ``pattern`` from the left, as (start, end, hit, before) in characters; empty unless ``needed`` holds.
+
+    ``before`` is the end of the text between the last match and this one, long enough for a word.
+    """
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(_PLACED).alias("found"))
 
     def step(so_far: Column, pair: Column) -> Column:
         begin = so_far["at"] + F.length(pair["gap"])
         end = begin + F.length(pair["hit"])
         return F.struct(end.alias("at"), F.array_append(so_far["found"], F.struct(
-            begin.alias("start"), end.alias("end"), pair["hit"].alias("hit"))).cast(_SPANS).alias("found"))
+            begin.alias("start"), end.alias("end"), pair["hit"].alias("hit"),
+            F.right(pair["gap"], F.lit(_WORD_LENGTH)).alias("before"))).cast(_PLACED).alias("found"))
 
     pairs = F.transform(hits, lambda hit, k: F.struct(F.get(gaps, k).alias("gap"), hit.alias("hit")))
-    return F.when(needed, F.aggregate(pairs, start, step, lambda end: end["found"])).otherwise(F.array().cast(_SPANS))
+    return F.when(needed, F.aggregate(pairs, start, step, lambda end: end["found"])).otherwise(F.array().cast(_PLACED))
 
 
 def _base_spans(kind: str, text: Column) -> Column:
@@ -96,8 +106,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Emails, addresses, card and phone numbers are found by their form.  They
     are the seeds: the words they follow become patterns, scored over the
-    whole table, and other tokens with digits behind trusted patterns are added
-    as kind ``id``.  Rows with equal ids are searched each for itself.
+    whole table, and other numbers and tokens with digits behind trusted
+    patterns are added as kind ``id``.  Rows with equal ids are searched each
+    for itself.
 
     Columns: id_col, one list of (start, end, hit) for each base kind and ``id``.
     """
@@ -108,23 +119,25 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         *(_base_spans(kind, F.col("_text")).alias(kind) for kind in PATTERNS),
         matches(F.col("_text"), _CONTEXT, F.col("_text").rlike("[0-9]")).alias("_near"))
     found = written(found, "pii-spans")
-    near = found.where(F.size("_near") > 0).withColumn("_near", F.explode("_near"))
-    left = F.regexp_extract("_near.hit", _CONTEXT, 1)
-    near = near.select(
-        "_id", "_same", F.lower(left).alias("pattern"), F.regexp_extract("_near.hit", _CONTEXT, 2).alias("instance"),
+    spans = F.concat(*PATTERNS)
+    seeds = found.select(F.explode(spans).alias("seed")).select(
+        F.lower(F.regexp_extract("seed.before", f"{_WORD}$", 0)).alias("pattern"), F.col("seed.hit").alias("instance"),
+        F.lit(True).alias("known")).where("pattern <> ''")
+    near = found.select("_id", "_same", F.explode(F.filter("_near", lambda n: ~F.exists(spans, lambda b: (
+        (b["start"] < n["end"]) & (b["end"] > n["start"] + F.length(F.regexp_extract(n["hit"], _CONTEXT, 1))))))).alias("_near"))
+    left, instance = F.regexp_extract("_near.hit", _CONTEXT, 1), F.regexp_extract("_near.hit", _CONTEXT, 2)
+    near = written(near.select(
+        "_id", "_same", F.lower(left).alias("pattern"), instance.alias("instance"),
         F.struct((F.col("_near.start") + F.length(left)).alias("start"), F.col("_near.end").alias("end"),
-                 F.regexp_extract("_near.hit", _CONTEXT, 2).alias("hit")).alias("span"),
-        F.struct(*PATTERNS).alias("base"))
-    near = near.withColumn("known", F.exists(F.concat(*(F.col(f"base.{k}") for k in PATTERNS)), lambda b: (
-        (b["start"] < F.col("span.end")) & (b["end"] > F.col("span.start"))))).drop("base")
-    near = written(near, "pii-contexts")
+                 instance.alias("hit")).alias("span")), "pii-contexts")
+    good = trusted_patterns(seeds.unionByName(near.select("pattern", "instance", F.lit(False).alias("known")))).select("pattern")
     near = near.where(F.length("instance") >= SHORTEST_IDENTIFIER)
-    good = trusted_patterns(near.select("pattern", "instance", "known")).select("pattern")
     sizes = near.groupBy("pattern").agg(F.count(F.lit(1)).alias("_rows")).join(good, "pattern")
-    more = join_groups(near.where("not known"), sizes, ["pattern"], "_rows").where("_rows is not null") \
+    more = join_groups(near, sizes, ["pattern"], "_rows").where("_rows is not null") \
         .groupBy("_id", "_same").agg(F.array_sort(F.collect_set("span")).alias("id"))
     return found.join(more, ["_id", "_same"], "left").select(
-        F.col("_id").alias(id_col), *PATTERNS, F.coalesce("id", F.array().cast(_SPANS)).alias("id"))
+        F.col("_id").alias(id_col), *(F.transform(kind, lambda s: F.struct(s["start"], s["end"], s["hit"])).alias(kind) for kind in PATTERNS),
+        F.coalesce("id", F.array().cast(_SPANS)).alias("id"))
 
 
 def shown_spans(*kinds: str) -> Column:

@@ -123,6 +123,18 @@ def test_identifiers_behind_trusted_words_are_found(spark):
     assert found[31] == ["XK-20441-B"] and found[32] == [] and found[1] == []
 
 
+def found_ids(spark, texts):
+    rows = personal_data(docs_of(spark, texts)).select("doc_id", "id").collect()
+    return {r["doc_id"] - 1: [s["hit"] for s in r["id"]] for r in rows if r["id"]}
+
+
+def test_seeds_written_in_groups_make_words_trusted(spark):
+    # Invented phone and card numbers; the last ones are unknown forms behind the same words.
+    texts = [f"Tel: +49 30 {k}55501 end" for k in range(10, 30)] + [f"card +1 (017) 555-77{k} end" for k in range(10, 30)]
+    texts += ["Tel: 030 5550199 end", "Tel: (030) 555 0199.", "card 55-501-99, end", "Tel: 12 end", "year 5550199 end"]
+    assert found_ids(spark, texts) == {40: ["030 5550199"], 41: ["(030) 555 0199"], 42: ["55-501-99"]}
+
+
 def test_snapshots_give_way_to_the_longest_conversation(spark):
     # Invented chat turns.
     a = [("user", "hi"), ("assistant", "hello"), ("user", "more"), (None, None)]
