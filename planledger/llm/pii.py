@@ -23,8 +23,7 @@ _TOKEN = r"[A-Za-z0-9+][A-Za-z0-9._@+-]*[0-9][A-Za-z]*+(?:[._@+-]++[A-Za-z]++)*+
 _CONTEXT = rf"({_WORD})({_NUMBER}(?:[\x20/]{_NUMBER})++|{_TOKEN})"
 #: Only unknown instances of this length or more are taken for identifiers.
 SHORTEST_IDENTIFIER = 6
-ROUNDS = 3
-#: A pattern is trusted from this score on, with so many different known instances.
+#: A pattern is trusted when this share of its different instances is known, and so many of them.
 TRUSTED_SCORE, TRUSTED_INSTANCES = 0.8, 5
 
 
@@ -85,20 +84,37 @@ def _shown(kind: str, spans: Column) -> Column:
 def trusted_patterns(edges: DataFrame) -> DataFrame:
     """Patterns whose instances are mostly known, from edges (pattern, instance, known).
 
-    Scores go back and forth: a pattern's is the mean of its instances', an
-    unknown instance's is that of its best pattern, damped; known instances keep 1.
+    At first the seeds are known.  Instances behind trusted patterns become
+    known to all other patterns, which may then be trusted too, until no
+    pattern is added.  A pattern's own unknown instances never speak for it.
+
+    Columns: pattern, instances, known_instances.
     """
-    edges = written(edges.groupBy("pattern", "instance").agg(F.max(F.col("known").cast("double")).alias("known")), "pii-edges")
-    scores = edges.groupBy("instance").agg(F.max("known").alias("score"))
-    for turn in range(ROUNDS):
-        joined = edges.join(scores, "instance")
-        patterns = written(joined.groupBy("pattern").agg(
-            F.avg("score").alias("pattern_score"), F.sum("known").alias("known_instances"),
-            F.count(F.lit(1)).alias("instances")), f"pii-patterns-{turn}")
-        if turn < ROUNDS - 1:
-            scores = join_groups(edges, patterns, ["pattern"], "instances").groupBy("instance").agg(
-                F.greatest(F.max("known"), 0.9 * F.max("pattern_score")).alias("score"))
-    return patterns.where((F.col("pattern_score") >= TRUSTED_SCORE) & (F.col("known_instances") >= TRUSTED_INSTANCES))
+    edges = written(edges.groupBy("pattern", "instance").agg(F.max("known").alias("known")), "pii-edges")
+    patterns = written(edges.groupBy("pattern").agg(
+        F.count(F.lit(1)).alias("instances"), F.count_if("known").alias("seeds")), "pii-patterns")
+    # Only identifiers behind several patterns carry trust from one to another.
+    new = edges.where(~F.col("known") & (F.length("instance") >= SHORTEST_IDENTIFIER)).drop("known")
+    shared = new.groupBy("instance").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    links = written(join_groups(new, shared, ["instance"], "holders").where("holders is not null"), "pii-links")
+    linked = written(links.groupBy("pattern").agg(F.count(F.lit(1)).alias("links")), "pii-linked")
+
+    def trusted(known: Column) -> Column:
+        return (known >= TRUSTED_INSTANCES) & (known >= TRUSTED_SCORE * F.col("instances"))
+
+    found = written(patterns.where(trusted(F.col("seeds"))).withColumn("known_instances", F.col("seeds")), "pii-trusted")
+    before, now = 0, found.count()
+    while now > before:
+        sources = linked.join(found.select("pattern"), "pattern")
+        confirmed = join_groups(links, sources, ["pattern"], "links").where("links is not null") \
+            .select("instance", "holders").distinct().withColumnRenamed("holders", "_rows")
+        gained = join_groups(links, written(confirmed, "pii-confirmed"), ["instance"], "_rows").where("_rows is not null") \
+            .groupBy("pattern").agg(F.count(F.lit(1)).alias("gained"))
+        known = F.col("seeds") + F.coalesce("gained", F.lit(0))
+        found = written(patterns.join(gained, "pattern", "left").where(trusted(known))
+                        .select(*patterns.columns, known.alias("known_instances")), "pii-trusted")
+        before, now = now, found.count()
+    return found.drop("seeds")
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,8 +123,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Emails, addresses, card and phone numbers are found by their form.  They
     are the seeds: the words they follow become patterns, scored over the
     whole table, and other numbers and tokens with digits behind trusted
-    patterns are added as kind ``id``.  Rows with equal ids are searched each
-    for itself.
+    patterns are added as kind ``id``.  These in turn make other words trusted
+    that mostly stand before them.  Rows with equal ids are searched each for
+    itself.
 
     Columns: id_col, one list of (start, end, hit) for each base kind and ``id``.
     """

@@ -135,6 +135,18 @@ def test_seeds_written_in_groups_make_words_trusted(spark):
     assert found_ids(spark, texts) == {40: ["030 5550199"], 41: ["(030) 555 0199"], 42: ["55-501-99"]}
 
 
+def test_identifiers_make_further_words_trusted(spark):
+    # Invented numbers: "member:" is known by mail addresses, "passport" by members' numbers, "visa" by passports'.
+    texts = [f"member: user{k}@mail.example end" for k in range(60)]
+    texts += [f"member: XK-204{k} end. passport XK-204{k}." for k in range(10, 20)]
+    texts += [f"passport PP-{k}-771 end" for k in range(10, 12)] + [f"visa XK-204{k}, end" for k in range(10, 15)] + ["visa VV-90210"]
+    # Half of what follows "about" is known, which is too little.
+    texts += [f"about a{k}@mail.example or about {k}00-777 end" for k in range(10, 30)]
+    found = found_ids(spark, texts)
+    assert [found.pop(k) for k in range(60, 70)] == [[f"XK-204{k}"] * 2 for k in range(10, 20)]
+    assert found == {70: ["PP-10-771"], 71: ["PP-11-771"], **{72 + k: [f"XK-204{10 + k}"] for k in range(5)}, 77: ["VV-90210"]}
+
+
 def test_snapshots_give_way_to_the_longest_conversation(spark):
     # Invented chat turns.
     a = [("user", "hi"), ("assistant", "hello"), ("user", "more"), (None, None)]
