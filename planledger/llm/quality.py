@@ -20,12 +20,16 @@ RIDGE = 1e-3
 
 @dataclass
 class QualityModel:
-    """Scores between 0 and 1; higher means that label 1 is likelier."""
+    """Scores between 0 and 1; higher means that label 1 is likelier.
+
+    Without ``learned`` no label decided the scores, which are all 0.5.
+    """
 
     center: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
     knots: tuple[np.ndarray, np.ndarray]
+    learned: bool = True
 
     def score(self, statistics: np.ndarray) -> np.ndarray:
         return np.interp(fourier((statistics - self.center) / self.scale) @ self.weights, *self.knots)
@@ -61,14 +65,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", la
 
     Each partition sums its normal equations, whose size does not depend on the
     rows.  Labels other than 0 and 1 and labels without a document are left
-    out; without any labels every document scores 0.5.
+    out; without any labels, or with so few that none is left to calibrate
+    with, every document scores 0.5.
     """
     rows = written(scored(with_labels(docs, labels, id_col, label, most_rows), "features array<double>",
                           lambda texts: [vectors(statistics_of(texts))], "id", "text", ("label",)), "quality-features")
     rows = rows.withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(4)))
     moments = _summed(rows, lambda x, y: np.concatenate([[len(x)], x.sum(0), (x**2).sum(0)]))
     if not len(moments):
-        return QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS), np.zeros(FEATURES + 1), (np.zeros(1), np.full(1, 0.5)))
+        return QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS), np.zeros(FEATURES + 1), (np.zeros(1), np.full(1, 0.5)), learned=False)
     center = moments[1: STATISTICS + 1] / moments[0]
     scale = np.sqrt(np.maximum(moments[STATISTICS + 1:] / moments[0] - center**2, 1e-8))
 
@@ -84,7 +89,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", la
     model = QualityModel(center, scale, weights, (np.zeros(1), np.zeros(1)))
     kept = rows.where("part = 0").select("features", "label").collect()  # a quarter of the bounded sample
     raw = fourier((np.array([r[0] for r in kept]).reshape(-1, STATISTICS) - center) / scale) @ weights
-    model.knots = isotonic(raw, np.array([r[1] for r in kept]))
+    model.knots, model.learned = isotonic(raw, np.array([r[1] for r in kept])), bool(kept)
     return model
 
 
