@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.llm.chat_format import maximal_conversations
+from planledger.llm.codebooks import compressed_vectors
 from planledger.llm.decontaminate import contaminated
 from planledger.llm.exact_dedup import exact_duplicates
 from planledger.llm.language_id import identify_language, train_language_id
@@ -13,9 +16,11 @@ from planledger.llm.ngram_join import similar_documents
 from planledger.llm.packing import pack, token_pieces
 from planledger.llm.pii import PATTERNS, personal_data, shown_spans
 from planledger.llm.quality import score_quality, train_quality
+from planledger.llm.simhash_join import documents_by_fingerprint
 from planledger.llm.tables import ship_library
 from planledger.llm.token_counts import prefix_token_counts, total_tokens
 from planledger.llm.toxicity import score_toxicity, train_toxicity
+from planledger.llm.whitening import whitened_vectors
 
 CONTEXT_TOKENS = 2048
 TOKEN_LIMIT = 4096
@@ -92,3 +97,24 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the place and the likeness."""
     return contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def documents_with_near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by SimHash fingerprints of three-word shingles that differ in two bits at most."""
+    found = documents_by_fingerprint(table(spark, data_dir, "documents"), size=3, bits=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with its error, and a digest of the codebooks that they refer to."""
+    coded, books = compressed_vectors(table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return coded.select("vec_id", code.alias("code"), "error", F.col("group_error").alias("label_error"),
+                        F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight directions in which embeddings vary most."""
+    found = whitened_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
