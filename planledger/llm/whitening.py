@@ -3,7 +3,7 @@
 The directions are the leading eigenvectors of the covariance, found without
 building it.  A block of directions is multiplied by the covariance in passes
 over the vectors; a Chebyshev polynomial of such products damps everything
-below the block's weakest direction.  The block is then made orthonormal, and a
+between the smallest variance and that of the block's weakest direction.  The block is then made orthonormal, and a
 small eigenproblem within it gives the directions, until their residuals show
 that they hold to double precision.
 """
@@ -26,7 +26,9 @@ OFFSET = 100_000
 #: Directions carried along beyond those asked for; more of them need fewer passes.
 SPARE = 40
 #: Passes between two eigenproblems at most.
-DEGREE = 10
+DEGREE = 8
+#: Steps that estimate the smallest variance; they take part in the first passes.
+LANCZOS_STEPS = 8
 #: Residuals, as a share of the largest eigenvalue: always good enough, and good enough once they stop falling.
 EXACT, GOOD = 1e-14, 1e-11
 
@@ -55,13 +57,41 @@ class Whitening:
         return pa.array([Decimal(int(v)) for v in (apart.astype(object) ** 2).sum(axis=1)], pa.decimal128(38, 0))
 
 
-def damped(product, block: np.ndarray, image: np.ndarray, strongest: float, weakest: float) -> np.ndarray:
-    """A Chebyshev polynomial of the covariance times ``block``: small on all variances from 0 to ``weakest``.
+class LowestVariance:
+    """Estimates from below the smallest variance in any direction, by Lanczos steps.
+
+    ``column`` is multiplied by the covariance along with the block, so that the
+    steps need no passes of their own.
+    """
+
+    def __init__(self, length: int):
+        start = np.random.default_rng(7).normal(size=length)
+        self.basis, self.diagonal, self.beside = [start / np.linalg.norm(start)], [], []
+        self.bound = 0.0
+
+    @property
+    def column(self) -> np.ndarray:
+        return self.basis[-1]
+
+    def take(self, image: np.ndarray) -> None:
+        self.diagonal.append(self.basis[-1] @ image)
+        known = np.array(self.basis)
+        rest = image - known.T @ (known @ image)
+        rest -= known.T @ (known @ rest)
+        size = np.linalg.norm(rest)
+        inner = np.diag(self.diagonal) + np.diag(self.beside, 1) + np.diag(self.beside, -1)
+        self.bound = max(0.0, np.linalg.eigvalsh(inner)[0] - size)
+        self.beside.append(size)
+        self.basis.append(rest / max(size, np.finfo(float).tiny))
+
+
+def damped(product, block: np.ndarray, image: np.ndarray, strongest: float, weakest: float, lowest: float) -> np.ndarray:
+    """A Chebyshev polynomial of the covariance times ``block``: small on all variances from ``lowest`` to ``weakest``.
 
     ``image`` is the covariance times ``block``.  The degree stops where the
     strongest direction would drown the others in rounding.
     """
-    middle = half = weakest / 2
+    middle, half = (weakest + lowest) / 2, (weakest - lowest) / 2
     outside = (strongest - middle) / half
     degree = int(np.clip(np.log(1e10) / np.arccosh(max(outside, 1 + 1e-9)), 1, DEGREE))
     first = scale = 1 / outside
@@ -81,15 +111,21 @@ def fit_whitening(whole: DataFrame, components: int = 8) -> Whitening:
     sums, rows = moments[:, 0], int(moments[0, 1])
     found = Whitening(rows, sums, np.zeros((len(sums), 0)), np.zeros(0), 0.0)
     size = min(len(sums), components + SPARE)
+    lowest = LowestVariance(len(sums))
 
     def product(block: np.ndarray) -> np.ndarray:
+        riding = len(lowest.diagonal) < min(LANCZOS_STEPS, len(sums) - 1)
+        block = np.column_stack([block, lowest.column]) if riding else block
+
         def part(x: np.ndarray) -> np.ndarray:
             centred = found.centred(x)
             return np.column_stack([centred.T @ (centred @ block), (centred**2).sum(0)])
 
-        total = summed(whole, part, size + 1) / rows
+        total = summed(whole, part, block.shape[1] + 1) / rows
         found.total_variance = total[:, -1].sum()
-        return total[:, :-1]
+        if riding:
+            lowest.take(total[:, -2])
+        return total[:, :size]
 
     block = np.linalg.qr(np.random.default_rng(5).normal(size=(len(sums), size)))[0]
     last = np.inf
@@ -105,7 +141,8 @@ def fit_whitening(whole: DataFrame, components: int = 8) -> Whitening:
         if residual <= EXACT or residual <= GOOD and residual > last / 2:
             break
         last = residual
-        block = np.linalg.qr(damped(product, block, image, strongest, max(variances[-1], 1e-12 * strongest)))[0]
+        weakest = max(variances[-1], 1e-12 * strongest)
+        block = np.linalg.qr(damped(product, block, image, strongest, weakest, min(lowest.bound, 0.99 * weakest)))[0]
     some = variances[wanted] > 1e-12 * found.total_variance
     found.axes, found.variances = block[:, wanted][:, some], variances[wanted][some]
     return found
