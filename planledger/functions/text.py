@@ -12,11 +12,6 @@ def entity_code(code: Column | str) -> Column:
     return F.substring_index(c, "-", 1)
 
 
-def like(value: Column, pattern: Column) -> Column:
-    """Case-sensitive SQL LIKE with a per-row pattern (``%`` and ``_`` wildcards)."""
-    return value.like(pattern)
-
-
 def in_date(as_of: Column, start: Column, end: Column) -> Column:
     """Business-date validity, inclusive at both ends; NULL ends are open."""
     return (start.isNull() | (start <= as_of)) & (end.isNull() | (end >= as_of))

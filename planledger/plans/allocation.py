@@ -111,7 +111,7 @@ def allocate_costs(store, budget_id: int, as_of: dt.date, run_time: dt.datetime,
 
     Refuses an unknown budget or a run where no rule matched any line.  A dry
     run returns the results without writing.  Posting rewrites only the
-    budget's partition: sources are flagged allocated and the new lines
+    periods with results: sources are flagged allocated and the new lines
     appended (no offsetting credit is booked).
     """
     known = store.budget_header.filter(F.col("budget_header_id") == budget_id).limit(1).count()
@@ -126,10 +126,11 @@ def allocate_costs(store, budget_id: int, as_of: dt.date, run_time: dt.datetime,
     if dry_run:
         return AllocationOutcome(results, warnings, waves, 0)
     results.count()
-    lines = store.budget_line.filter(F.col("budget_header_id") == budget_id)
+    touched = results.select(F.lit(budget_id).cast("long").alias("budget_header_id"), "fiscal_period_id")
+    lines = store.lines_in(touched)
     first = store.budget_line.agg((F.max("budget_line_item_id") + 1).alias("first_line_id"))
     posted = al.post_allocations(lines, results, budget_id, run_time, first, on_conflict)
-    store.replace_budgets(store.conform("budget_line", posted))
+    store.replace_slices(store.conform("budget_line", posted))
     added = store.budget_line.filter((F.col("budget_header_id") == budget_id)
                                      & (F.col("source_system") == "ALLOCATION")
                                      & (F.col("last_modified_date_time") == ntz(run_time))).count()

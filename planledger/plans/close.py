@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.functions.ids import number_rows
@@ -17,10 +18,11 @@ from planledger.operators import close as cl
 from planledger.operators import journals as jr
 from planledger.operators import maintenance as mt
 from planledger.operators import reporting as rep
-from planledger.plans.allocation import allocate_costs
-from planledger.plans.consolidation import consolidate_budget
+from planledger.plans.allocation import AllocationRefused, allocate_costs
+from planledger.plans.consolidation import ConsolidationRefused, consolidate_budget
 from planledger.plans.reconciliation import reconcile_intercompany
 from planledger.session import checkpoint_root
+from planledger.sources.tables import SCHEMAS
 
 
 def lock_period(store, period_id: int, user_id: int, at: dt.datetime) -> DataFrame:
@@ -35,12 +37,16 @@ def lock_period(store, period_id: int, user_id: int, at: dt.datetime) -> DataFra
 
 
 def purge_derived_budgets(store) -> int:
-    """Remove consolidated and forecast budgets with their lines (lines first); returns headers removed."""
+    """Remove consolidated and forecast budgets with their lines (lines first); returns headers removed.
+
+    Only those budgets' lines are touched.
+    """
     headers = store.budget_header
-    removed = headers.filter(bu.is_derived()).count()
-    kept_headers, kept_lines = bu.purge_derived(headers, store.budget_line)
-    store.replace("budget_line", kept_lines)
-    store.replace("budget_header", kept_headers)
+    derived = headers.filter(bu.is_derived()).select("budget_header_id")
+    removed = derived.count()
+    lines = store.budget_line
+    store.replace_slices(lines.limit(0), emptied=lines.join(F.broadcast(derived), "budget_header_id", "left_semi"))
+    store.replace("budget_header", headers.filter(~bu.is_derived()))
     return removed
 
 
@@ -119,108 +125,153 @@ class Step:
     step: int
     name: str
     status: str
-    rows: int = 0
-    message: str = ""
-    seconds: float = 0.0
+    rows: int
+    message: str
+    milliseconds: int
 
 
 @dataclass
 class CloseOutcome:
-    status: str
-    steps: list = field(default_factory=list)
-    findings: list = field(default_factory=list)
+    """How a close went.  The unreconciled figures are None when it did not get as far as reconciling."""
+
+    period_id: int
+    close_type: str
+    period_name: str | None = None
+    status: str = "COMPLETED"
+    steps: list[Step] = field(default_factory=list)
+    findings: list[str] = field(default_factory=list)
+    unreconciled: int | None = None
+    unreconciled_variance: Decimal | None = None
+
+    def blocking(self) -> list[str]:
+        """The findings that stop the close; pending journals only stop a FINAL one."""
+        return [code for code in self.findings if code != "PENDING_JOURNALS" or self.close_type == "FINAL"]
+
+
+class CloseEnded(RuntimeError):
+    """A step that this type of close cannot go on without has failed."""
+
+
+def store_snapshot(store, period_id: int, at: dt.datetime) -> int:
+    """Keep the active cost centers as they stand at ``at`` in the store, by period; returns their number.
+
+    The rows are counted while they are written.
+    """
+    snapshot = mt.cost_centers_as_of(mt.version_cost_centers(store.cost_center, store.cost_center_change), at)
+    seen = Observation()
+    snapshot.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+        f"{store.path('cost_center_snapshot')}/fiscal_period_id={period_id}")
+    return seen.get["rows"]
 
 
 def financial_close(store, period_id: int, user_id: int, run_time: dt.datetime, close_type: str = "SOFT",
-                    force: bool = False, consolidate: bool = True, allocate: bool = True, reconcile: bool = True,
-                    snapshot_path: str | None = None) -> CloseOutcome:
+                    force: bool = False, consolidate: bool = True, allocate: bool = True,
+                    reconcile: bool = True) -> CloseOutcome:
     """Close a fiscal period: readiness, snapshot, consolidation, allocation, reconciliation, locking.
 
-    SOFT and HARD closes survive step failures and write adjustment journals;
-    FINAL writes no adjustments and fails on any step error or unreconciled
-    pair.  Later steps use the period's consolidated budget when there is one.
-    The outcome is COMPLETED, VALIDATION_FAILED or FAILED with the step log;
-    every step is one or more Spark jobs, and only verdicts and counts reach
-    the driver.
+    A step's status is COMPLETED, WARNING (done in part, or refused because
+    there was nothing to do), SKIPPED or FAILED.  SOFT and HARD closes go on
+    after a failed step and write adjustment journals; a FINAL close writes no
+    adjustments and ends at the first failure, an unreconciled pair included.
+    A period that cannot be locked ends any close.  Later steps use the
+    period's consolidated budget when there is one.
+
+    Every step is one or more Spark jobs; only verdicts and counts reach the
+    driver.  The outcome is COMPLETED, VALIDATION_FAILED or FAILED.
     """
-    steps: list[Step] = []
-
-    def log(name: str, status: str, rows: int = 0, message: str = "", started: float | None = None) -> None:
-        steps.append(Step(len(steps) + 1, name, status, rows, message,
-                          round(time.monotonic() - started, 3) if started else 0.0))
-
-    t0 = time.monotonic()
-    request = store.spark.createDataFrame(
-        [(0, period_id, close_type, force, user_id, run_time, None)],
-        "close_request_id bigint, fiscal_period_id bigint, close_type string, force_close boolean, "
-        "requested_by_user_id bigint, requested_date_time timestamp_ntz, notes string")
-    verdict = cl.close_readiness(request, store.fiscal_period, store.journal).collect()[0]
-    findings = list(verdict["findings"])
-    if not verdict["can_close"]:
-        log("VALIDATE", "FAILED", 0, ", ".join(findings), t0)
-        return CloseOutcome("VALIDATION_FAILED", steps, findings)
-    log("VALIDATE", "COMPLETED", 0, ", ".join(findings), t0)
-
-    t0 = time.monotonic()
-    snapshot = mt.cost_centers_as_of(mt.version_cost_centers(store.cost_center, store.cost_center_change), run_time)
-    if snapshot_path:
-        snapshot.write.mode("overwrite").parquet(snapshot_path)
-    log("SNAPSHOT", "COMPLETED", snapshot.count(), "", t0)
-
-    period_end = store.fiscal_period.filter(F.col("fiscal_period_id") == period_id).collect()[0]["period_end_date"]
-    budget = cl.active_budget(store.budget_header, store.fiscal_period).filter(
-        F.col("fiscal_period_id") == period_id).collect()
-    budget_id = budget[0]["budget_header_id"] if budget else None
-    failed = False
-    if consolidate and budget_id is not None:
-        t0 = time.monotonic()
+    out = CloseOutcome(period_id, close_type)
+    final = close_type == "FINAL"
+
+    def step(name: str, work: Callable[[], tuple[str, int, str]], needed: bool = final) -> None:
+        """Run ``work``, which returns (status, rows, message), and log it."""
+        started = time.monotonic()
+        try:
+            status, rows, message = work()
+        except (ConsolidationRefused, AllocationRefused) as refused:
+            status, rows, message = "WARNING", 0, str(refused)
+        except Exception as broken:  # whatever breaks a step is a result of the close
+            status, rows, message = "FAILED", 0, str(broken)
+        out.steps.append(Step(len(out.steps) + 1, name, status, rows, message, round(1000 * (time.monotonic() - started))))
+        if status == "FAILED" and needed:
+            raise CloseEnded(name)
+
+    def validate() -> tuple[str, int, str]:
+        request = store.spark.createDataFrame(
+            [(0, period_id, close_type, force, user_id, run_time, None)], SCHEMAS["close_request"])
+        out.findings = list(cl.close_readiness(request, store.fiscal_period, store.journal).first()["findings"])
+        return "FAILED" if out.blocking() else "COMPLETED", len(out.findings), ", ".join(out.findings)
+
+    period = store.fiscal_period.filter(F.col("fiscal_period_id") == period_id).first()
+    out.period_name = period["period_name"] if period else None
+    budget = cl.active_budget(store.budget_header, store.fiscal_period).filter(F.col("fiscal_period_id") == period_id).first()
+    budget_id = budget["budget_header_id"] if budget else None
+
+    def consolidated() -> tuple[str, int, str]:
+        nonlocal budget_id
         existing = store.budget_header.filter((F.col("budget_type") == "CONSOLIDATED")
-                                              & (F.col("base_budget_header_id") == budget_id)).collect()
+                                              & (F.col("base_budget_header_id") == budget_id)).agg(F.max("budget_header_id")).first()[0]
         if existing:
-            budget_id = max(r["budget_header_id"] for r in existing)
-            log("CONSOLIDATE", "SKIPPED", 0, f"reusing consolidated budget {budget_id}", t0)
-        else:
-            try:
-                out = consolidate_budget(store, budget_id, run_time, mode="own", as_of=period_end)
-                budget_id = out.budget_header_id
-                log("CONSOLIDATE", "COMPLETED", out.line_count, f"budget {budget_id}", t0)
-            except Exception as exc:  # any failure is a finding of the close, refused or broken
-                failed = True
-                log("CONSOLIDATE", "FAILED", 0, str(exc), t0)
-    if allocate and budget_id is not None:
-        t0 = time.monotonic()
-        try:
-            out = allocate_costs(store, budget_id, period_end, run_time, period_id=period_id)
-            log("ALLOCATE", "COMPLETED", out.posted_lines, "", t0)
-        except Exception as exc:
-            failed = failed or close_type == "FINAL"
-            log("ALLOCATE", "FAILED" if close_type == "FINAL" else "WARNING", 0, str(exc), t0)
-    unreconciled = 0
-    if reconcile and budget_id is not None:
-        t0 = time.monotonic()
-        try:
-            out = reconcile_intercompany(store, budget_id, period_end, run_id=uuid.uuid4().hex,
-                                         auto_adjust=close_type != "FINAL", mode="lines", run_time=run_time)
-            unreconciled = out.unreconciled
-            status = "FAILED" if close_type == "FINAL" and unreconciled else "COMPLETED"
-            failed = failed or status == "FAILED"
-            log("RECONCILE", status, out.adjustment_lines, f"{unreconciled} unreconciled pairs", t0)
-        except Exception as exc:
-            failed = True
-            log("RECONCILE", "FAILED", 0, str(exc), t0)
-    if failed and close_type == "FINAL":
-        return CloseOutcome("FAILED", steps, findings)
-    t0 = time.monotonic()
-    lock_period(store, period_id, user_id, run_time)
-    log("LOCK", "COMPLETED", 1, f"period {period_id}", t0)
-    return CloseOutcome("COMPLETED", steps, findings)
-
-
-def close_summary(spark, outcome: CloseOutcome) -> DataFrame:
-    """The step log as a DataFrame: one row per step, with the final status on every row."""
-    rows = [(s.step, s.name, s.status, s.rows, s.message, s.seconds, outcome.status) for s in outcome.steps]
-    return spark.createDataFrame(rows, "step int, step_name string, status string, rows bigint, message string, "
-                                       "seconds double, close_status string")
+            budget_id = existing
+            return "SKIPPED", 0, f"budget {existing} is consolidated already"
+        done = consolidate_budget(store, budget_id, run_time, mode="own", as_of=period["period_end_date"])
+        budget_id = done.budget_header_id
+        return "COMPLETED", done.line_count, f"budget {budget_id}"
+
+    def allocated() -> tuple[str, int, str]:
+        done = allocate_costs(store, budget_id, period["period_end_date"], run_time, period_id=period_id)
+        return "COMPLETED", done.posted_lines, ""
+
+    def reconciled() -> tuple[str, int, str]:
+        # Consolidated lines are sums that name no trading partner, so partners are compared in the budget itself.
+        done = reconcile_intercompany(store, budget["budget_header_id"], period["period_end_date"], auto_adjust=not final, run_time=run_time)
+        out.unreconciled, out.unreconciled_variance = done.unreconciled, done.unreconciled_variance
+        status = "COMPLETED" if not done.unreconciled else "FAILED" if final else "WARNING"
+        return status, done.unreconciled, f"{done.unreconciled} unreconciled pairs, {done.adjustment_lines} adjustment lines"
+
+    def locked() -> tuple[str, int, str]:
+        headers = lock_period(store, period_id, user_id, run_time)
+        return "COMPLETED", headers.filter(F.col("locked_date_time") == ntz(run_time)).count(), ""
+
+    try:
+        step("Period Validation", validate, needed=True)
+    except CloseEnded:
+        out.status = "VALIDATION_FAILED"
+        return out
+    steps = [("Create Snapshot", lambda: ("COMPLETED", store_snapshot(store, period_id, run_time), ""), True),
+             ("Budget Consolidation", consolidated, consolidate), ("Cost Allocations", allocated, allocate),
+             ("Intercompany Reconciliation", reconciled, reconcile)]
+    try:
+        for name, work, wanted in steps:
+            if wanted and (budget or name == "Create Snapshot"):
+                step(name, work)
+            elif wanted:
+                step(name, lambda: ("SKIPPED", 0, "the period has no approved budget"))
+        step("Lock Period", locked, needed=True)
+    except CloseEnded:
+        out.status = "FAILED"
+    return out
+
+
+def close_steps(spark: SparkSession, outcomes: list[CloseOutcome]) -> DataFrame:
+    """The step log of closes: one row per step, with the close's final status on every row."""
+    rows = [(o.period_id, o.close_type, s.step, s.name, s.status, s.rows, s.message, s.milliseconds, o.status)
+            for o in outcomes for s in o.steps]
+    return spark.createDataFrame(rows, "fiscal_period_id bigint, close_type string, step int, step_name string, status string, "
+                                       "rows_affected bigint, message string, duration_ms bigint, close_status string")
+
+
+def close_summary(spark: SparkSession, outcomes: list[CloseOutcome]) -> DataFrame:
+    """One row per close: its outcome, its steps by status, the rows they processed and what stayed unreconciled."""
+    def row(o: CloseOutcome) -> tuple:
+        count = lambda status: sum(s.status == status for s in o.steps)
+        return (o.close_type, o.period_name, o.status, count("COMPLETED"), count("WARNING"), count("FAILED"),
+                sum(s.rows for s in o.steps), o.blocking(), o.unreconciled, o.unreconciled_variance, sum(s.milliseconds for s in o.steps))
+
+    return spark.createDataFrame(
+        [row(o) for o in outcomes],
+        "close_type string, period_name string, close_status string, completed_steps bigint, warning_steps bigint, "
+        "failed_steps bigint, total_rows bigint, blocking_codes array<string>, unreconciled_count bigint, "
+        "unreconciled_variance decimal(19,4), total_duration_ms bigint")
 
 
 def apply_cost_center_changes(store, current: DataFrame, run_time: dt.datetime) -> int:

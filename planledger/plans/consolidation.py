@@ -93,7 +93,7 @@ def consolidate_budget(store: PlanningStore, source_id: int, run_time: dt.dateti
     if dry_run:
         return ConsolidationOutcome(new_id, lines.count(), amounts)
     filled = store.conform("budget_line", lines)
-    store.replace_budgets(filled)
+    store.replace_slices(filled)
     store.append("budget_header", store.conform("budget_header", header))
     return ConsolidationOutcome(new_id, store.read("budget_line").filter(F.col("budget_header_id") == new_id).count(),
                                 amounts)

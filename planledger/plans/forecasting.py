@@ -73,7 +73,7 @@ def rolling_forecast(store: PlanningStore, base_id: int, run_date: dt.date, meth
               .withColumns({"budget_header_id": F.lit(new_id).cast("long"), "created_date_time": ts,
                             "modified_date_time": ts,
                             "extended_properties": F.lit(json.dumps(metrics, default=str))}))
-    store.replace_budgets(store.conform("budget_line", new_lines))
+    store.replace_slices(store.conform("budget_line", new_lines))
     store.append("budget_header", store.conform("budget_header", header))
     count = store.read("budget_line").filter(F.col("budget_header_id") == new_id).count()
     rows.unpersist()

@@ -27,7 +27,7 @@ class ImportOutcome:
 
 
 def _apply(store, accepted: DataFrame, run_time: dt.datetime, order: str) -> None:
-    """Merge accepted rows into the budgets they touch, rewriting only those budgets' partitions.
+    """Merge accepted rows into the budgets and periods they touch, rewriting only those.
 
     UPDATED rows replace the amounts (NULL adjusted as 0), spread method,
     source system and batch of the existing non-allocation line of their
@@ -40,8 +40,7 @@ def _apply(store, accepted: DataFrame, run_time: dt.datetime, order: str) -> Non
         .select(*CELL, "r.*"))
     latest = latest.withColumn("adjusted_amount", F.coalesce(F.col("adjusted_amount"), F.lit(0)).cast(MONEY)) \
         .persist()
-    touched = latest.select("budget_header_id").distinct()
-    current = store.budget_line.join(F.broadcast(touched), "budget_header_id", "left_semi")
+    current = store.lines_in(latest)
     ts = ntz(run_time)
     upd = latest.filter(F.col("status") == "UPDATED").select(
         *CELL, F.col("original_amount").alias("_o"), F.col("adjusted_amount").alias("_a"),
@@ -62,7 +61,7 @@ def _apply(store, accepted: DataFrame, run_time: dt.datetime, order: str) -> Non
         F.col("original_amount").cast(MONEY), F.col("adjusted_amount").cast(MONEY), "spread_method_code",
         "import_batch_id", F.lit("BULK_IMPORT").alias("source_system"), F.lit(False).alias("is_allocated"),
         ts.alias("last_modified_date_time"))
-    store.replace_budgets(store.conform("budget_line", merged).unionByName(store.conform("budget_line", new)))
+    store.replace_slices(store.conform("budget_line", merged).unionByName(store.conform("budget_line", new)))
     latest.unpersist()
 
 
@@ -135,12 +134,11 @@ def merge_upserts(store, upserts: DataFrame, run_time: dt.datetime) -> dict:
     """Merge the winning staged row per cell (from the upsert stream) into budget lines.
 
     A cell that exists among the budget's non-allocation lines is updated in
-    place, any other becomes a new line; only the touched budgets'
-    partitions are rewritten.  Returns counts of updated and inserted cells.
+    place, any other becomes a new line; only the budgets' touched periods
+    are rewritten.  Returns counts of updated and inserted cells.
     """
     checkpoint_root(store.spark)
-    touched = upserts.select("budget_header_id").distinct()
-    cells = (store.budget_line.join(F.broadcast(touched), "budget_header_id", "left_semi")
+    cells = (store.lines_in(upserts)
              .filter(F.col("allocation_source_line_id").isNull())
              .select(*CELL).distinct().withColumn("_exists", F.lit(True)))
     marked = (upserts.join(cells, CELL, "left")

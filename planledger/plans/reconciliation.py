@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.ids import number_rows
+from planledger.functions.money import MONEY
 from planledger.functions.text import ntz
 from planledger.operators import close as cl
 from planledger.operators import intercompany as ic
+from planledger.operators import matching as mg
 from planledger.plans.store import PlanningStore
+from planledger.session import checkpoint_root
 
 
 @dataclass
@@ -24,52 +28,53 @@ class ReconciliationOutcome:
     journal_number: str | None
     adjustment_lines: int
     unreconciled: int
+    unreconciled_variance: Decimal
 
 
 def reconcile_intercompany(store: PlanningStore, budget_id: int, on: dt.date, run_id: str | None = None,
-                           entities: list[str] | None = None, tol_amount: float = ic.TOL_AMOUNT,
-                           tol_pct: float = ic.TOL_PCT, auto_adjust: bool = True, mode: str = "balances",
+                           entities: DataFrame | None = None, tol_amount: float = ic.TOL_AMOUNT,
+                           tol_pct: float = ic.TOL_PCT, auto_adjust: bool = True, match: bool = False,
                            run_time: dt.datetime | None = None) -> ReconciliationOutcome:
-    """Pair entity balances, report statistics and, with ``auto_adjust``, write an adjustment journal.
+    """Compare what trading partners booked with each other and, with ``auto_adjust``, write an adjustment journal.
 
-    mode "balances" pairs entities with each other; mode "lines" allows
-    same-entity pairs and decides statuses from line matches, which is
-    stricter (a partial match stays unreconciled).  ``entities`` limits the
-    pairs to those whose first entity is listed.  The journal is DRAFT
+    Partners are those that the lines name, so the work grows with the pairs
+    that trade.  ``match`` also matches their lines one to one and adds what
+    that shows to the pairs.  ``entities`` (see ``entity_list``) limits the
+    pairs to those with a listed entity on either side.
+
+    Unreconciled is every pair outside tolerance, also one that only one side
+    has booked or whose lines name no partner.  The journal is DRAFT
     ELIMINATION, numbered ICR-yyyyMMdd- plus 8 characters of the run id, in
     the period holding ``on``; it is written only when it has lines, lines
     before header.
     """
     run_id = run_id or uuid.uuid4().hex
-    t_lines = store.read("budget_line").filter(F.col("budget_header_id") == budget_id)
-    accounts, cost_centers, periods = store.read("gl_account"), store.read("cost_center"), store.read("fiscal_period")
-    balances = ic.entity_balances(t_lines, accounts, cost_centers)
-    if mode == "lines":
-        pairs = ic.with_match_hash(ic.intercompany_pairs(balances, tol_amount, tol_pct, same_entity=True,
-                                                         missing_entity=""))
-        sources = (t_lines.join(F.broadcast(ic.partnered_accounts(accounts)), "gl_account_id")
-                   .withColumn("amount", (F.col("original_amount") + F.col("adjusted_amount")).cast("decimal(19,4)")))
-        partner_ids = ic.partnered_accounts(accounts).select(F.col("partner_account_id").alias("gl_account_id"))
-        targets = (t_lines.join(F.broadcast(partner_ids.distinct()), "gl_account_id", "left_semi")
-                   .withColumn("amount", (F.col("original_amount") + F.col("adjusted_amount")).cast("decimal(19,4)")))
-        pairs = ic.pair_status_from_matches(pairs, ic.line_matches(sources, targets, tol_amount), sources,
-                                            cost_centers)
-    else:
-        pairs = ic.intercompany_pairs(balances, tol_amount, tol_pct)
+    checkpoint_root(store.spark)
+    lines = store.read("budget_line").filter(F.col("budget_header_id") == budget_id)
+    cost_centers, periods = store.read("cost_center"), store.read("fiscal_period")
+    traded = ic.traded_lines(lines, store.read("gl_account"), cost_centers, store.read("intercompany_partner"))
     if entities is not None:
-        pairs = pairs.filter(F.col("entity1_code").isin(entities))
-    pairs = pairs.persist()
-    stats = ic.reconciliation_stats(pairs, tol_amount)
-    unreconciled = pairs.filter(F.col("status") == "UNRECONCILED").count()
+        traded = ic.trades_of(traded, entities)
+    if match:
+        traded = traded.checkpoint()
+        pairs = mg.reconciled_pairs(traded, mg.match_lines(traded, tol_amount), tol_amount, tol_pct)
+    else:
+        pairs = ic.balances_of_trades(traded, tol_amount, tol_pct)
+    outside = (F.col("status") != "RECONCILED") & (F.abs(F.col("variance")) > tol_amount)
+    pairs = pairs.withColumn("is_open", outside).checkpoint()
+    sides = pairs.withColumn("status", F.when(F.col("is_open"), "UNRECONCILED").otherwise("RECONCILED"))
+    stats = ic.reconciliation_stats(sides, tol_amount)
+    total = pairs.filter("is_open").agg(F.count(F.lit(1)), F.coalesce(F.sum(F.abs(F.col("variance"))), F.lit(0)).cast(MONEY)).first()
+    outcome = ReconciliationOutcome(pairs, stats, None, None, 0, *total)
     if not auto_adjust:
-        return ReconciliationOutcome(pairs, stats, None, None, 0, unreconciled)
+        return outcome
     day = store.spark.createDataFrame([(on,)], "posting_date date")
     period = cl.period_for_date(day, "posting_date", periods, out_col="fiscal_period_id")
-    adj = ic.adjustment_lines(pairs, cost_centers, period, tol_amount)
-    numbered = number_rows(adj, ["entity1_code", "entity2_code", "gl_account_id"], name="line_number").persist()
+    adj = ic.adjustment_lines(sides.withColumnRenamed("account1_id", "gl_account_id"), cost_centers, period, tol_amount)
+    numbered = number_rows(adj, ["entity1_code", "gl_account_id", "entity2_code"], name="line_number").checkpoint()
     n = numbered.count()
     if n == 0:
-        return ReconciliationOutcome(pairs, stats, None, None, 0, unreconciled)
+        return outcome
     journals = store.read("journal")
     journal_id = int(journals.agg(F.max("journal_id")).collect()[0][0] or 0) + 1
     first_line = int(store.read("journal_line").agg(F.max("journal_line_id")).collect()[0][0] or 0)
@@ -91,5 +96,4 @@ def reconcile_intercompany(store: PlanningStore, budget_id: int, on: dt.date, ru
         "is_auto_reverse boolean, is_reversed boolean")
     store.append("journal_line", store.conform("journal_line", lines))
     store.append("journal", store.conform("journal", header))
-    numbered.unpersist()
-    return ReconciliationOutcome(pairs, stats, journal_id, number, n, unreconciled)
+    return replace(outcome, journal_id=journal_id, journal_number=number, adjustment_lines=n)

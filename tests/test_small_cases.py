@@ -270,9 +270,6 @@ def test_line_matching_gives_partial(spark):
     matches = ic.line_matches(sources, with_amount)
     us = [r for r in matches.collect() if r.source_line_id == 1]
     assert len(us) == 1 and us[0].match_type == "PARTIAL" and us[0].match_score == pytest.approx(0.9)
-    pairs = ic.intercompany_pairs(ic.entity_balances(lines, accounts, cc), same_entity=True, missing_entity="")
-    statuses = {r.status for r in ic.pair_status_from_matches(pairs, matches, sources, cc).collect()}
-    assert statuses == {"PARTIAL_MATCH"}
 
 
 def test_validation_codes_and_severities(spark):

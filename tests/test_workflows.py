@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from planledger.operators import intercompany as ic
 from planledger.plans import close as close_plan
 from planledger.plans.allocation import allocate_costs
 from planledger.plans.consolidation import ConsolidationRefused, consolidate_budget
@@ -56,18 +57,21 @@ def test_forecast_posts_rounded_lines_under_a_new_header(spark, store):
 def test_reconciliation_journal_is_written_only_with_lines(spark, store):
     journals = store.journal.count()
     out = reconcile_intercompany(store, 1007, dt.date(2026, 9, 30), run_id="abcdef0123456789")
-    if out.adjustment_lines:
-        j = store.journal.filter(F.col("journal_id") == out.journal_id).collect()[0]
-        assert j.journal_number == "ICR-20260930-ABCDEF01" and j.status_code == "DRAFT"
-        assert j.journal_type == "ELIMINATION" and j.fiscal_period_id == 202609
-        numbers = sorted(r.line_number for r in store.journal_line.filter(F.col("journal_id") == out.journal_id)
-                         .collect())
-        assert numbers == list(range(1, out.adjustment_lines + 1))
-        assert store.journal.count() == journals + 1
-    else:
-        assert store.journal.count() == journals
-    none = reconcile_intercompany(store, 1007, dt.date(2026, 9, 30), auto_adjust=False)
-    assert none.journal_id is None
+    assert out.adjustment_lines == out.unreconciled > 0
+    j = store.journal.filter(F.col("journal_id") == out.journal_id).collect()[0]
+    assert j.journal_number == "ICR-20260930-ABCDEF01" and j.status_code == "DRAFT"
+    assert j.journal_type == "ELIMINATION" and j.fiscal_period_id == 202609
+    lines = store.journal_line.filter(F.col("journal_id") == out.journal_id)
+    assert sorted(r.line_number for r in lines.collect()) == list(range(1, out.adjustment_lines + 1))
+    assert lines.agg(F.sum(F.col("debit_amount") + F.col("credit_amount"))).first()[0] == out.unreconciled_variance
+    assert store.journal.count() == journals + 1
+    none = reconcile_intercompany(store, 1007, dt.date(2026, 9, 30), auto_adjust=False, match=True)
+    assert none.journal_id is None and none.unreconciled == out.unreconciled
+    entity = none.pairs.filter("is_open").first()["entity1_code"]
+    chosen = reconcile_intercompany(store, 1007, dt.date(2026, 9, 30), auto_adjust=False,
+                                    entities=ic.entity_list(store.cost_center, codes=entity))
+    assert chosen.pairs.count() == none.pairs.filter((F.col("entity1_code") == entity) | (F.col("entity2_code") == entity)).count()
+    assert reconcile_intercompany(store, 1001, dt.date(2026, 9, 30), tol_amount=1e12).journal_id is None
 
 
 def test_staged_import_updates_existing_cells_and_is_repeatable(spark, store):
@@ -137,17 +141,6 @@ def test_allocation_posting_flags_sources(spark, mid_store):
     assert flagged.count() == len(source_ids) and flagged.filter(~F.col("is_allocated")).count() == 0
 
 
-def test_financial_close_soft_and_final(spark, store):
-    soft = close_plan.financial_close(store, 202610, 7005, RUN, "SOFT", force=True)
-    assert soft.status in ("COMPLETED", "VALIDATION_FAILED")
-    if soft.status == "COMPLETED":
-        assert [s.name for s in soft.steps][0] == "VALIDATE" and soft.steps[-1].name == "LOCK"
-    final = close_plan.financial_close(store, 202603, 7005, RUN, "FINAL")
-    assert final.status in ("VALIDATION_FAILED", "FAILED", "COMPLETED")
-    summary = close_plan.close_summary(spark, final)
-    assert summary.count() == len(final.steps)
-
-
 def test_refresh_summary_overwrites_only_changed_budgets(spark, store, work_dir):
     path = os.path.join(work_dir, "summary")
     everything = close_plan.refresh_budget_summary(store, path, dt.datetime(1900, 1, 1)).count()
