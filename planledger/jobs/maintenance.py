@@ -5,11 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planledger.operators import maintenance as mt
+from planledger.operators import reorganisation as reorg
 from planledger.sources.tables import PlanningTables
 
 SNAPSHOT_INSTANT = dt.datetime(2026, 6, 30, 0, 0, 0)
+PLAN_BUDGET = 1007
+YEAR_START, YEAR_END = dt.datetime(2026, 1, 1), dt.datetime(2026, 12, 31)
 
 
 def version_cost_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +57,31 @@ WHERE valid_from <= TIMESTAMP '2026-06-30 00:00:00'
 """
 
 
+def reorganisation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How moves of cost centers during 2026 shifted the plan between parts of the organisation."""
+    t = PlanningTables(spark, data_dir)
+    versions = mt.version_cost_centers(t.cost_center, t.cost_center_change)
+    return reorg.reorganisation_impact(versions, t.budget_line.filter(F.col("budget_header_id") == PLAN_BUDGET),
+                                       YEAR_START, YEAR_END)
+
+
+REORGANISATION_IMPACT_SQL = """
+WITH RECURSIVE v AS (""" + VERSION_COST_CENTERS_SQL + """),
+n AS (SELECT i.k, v.cost_center_id AS id, v.parent_cost_center_id AS p
+      FROM v JOIN (VALUES (1, TIMESTAMP '2026-01-01 00:00:00'), (2, TIMESTAMP '2026-12-31 00:00:00')) i(k, t)
+        ON v.valid_from <= i.t AND (v.valid_to IS NULL OR v.valid_to > i.t)),
+c(k, a, d) AS (SELECT k, id, id FROM n
+               UNION SELECT c.k, up.id, c.d FROM c JOIN n ON n.k = c.k AND n.id = c.a JOIN n up ON up.k = c.k AND up.id = n.p),
+own AS (SELECT cost_center_id AS d, SUM(original_amount + adjusted_amount) AS x FROM budget_line WHERE budget_header_id = 1007 GROUP BY 1),
+s AS (SELECT c.k, c.a, COALESCE(SUM(x), 0) AS x FROM c LEFT JOIN own USING (d) GROUP BY c.k, c.a)
+SELECT COALESCE(b.id, a.id) AS cost_center_id, CAST(sb.x AS DECIMAL(19,4)) AS before_amount, CAST(sa.x AS DECIMAL(19,4)) AS after_amount,
+       CAST(COALESCE(sa.x, 0) - COALESCE(sb.x, 0) AS DECIMAL(19,4)) AS difference,
+       b.id IS NOT NULL AND a.id IS NOT NULL AND b.p IS DISTINCT FROM a.p AS has_moved
+FROM (SELECT * FROM n WHERE k = 1) b FULL JOIN (SELECT * FROM n WHERE k = 2) a ON a.id = b.id
+LEFT JOIN s sb ON sb.k = 1 AND sb.a = b.id LEFT JOIN s sa ON sa.k = 2 AND sa.a = a.id
+"""
+
+
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of declared keys, references and checks across the planning tables."""
     t = PlanningTables(spark, data_dir)

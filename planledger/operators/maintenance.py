@@ -52,11 +52,15 @@ def version_cost_centers(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
                     *VERSION_ATTRS, F.col("valid_to").isNull().alias("is_current")))
 
 
-def cost_centers_as_of(versions: DataFrame, instant: dt.datetime) -> DataFrame:
-    """Active cost centers as they stood at an instant (valid_from <= t < valid_to)."""
+def versions_at(versions: DataFrame, instant: dt.datetime) -> DataFrame:
+    """The versions that held at an instant (valid_from <= t < valid_to), inactive ones included."""
     t = ntz(instant)
-    return (versions.filter((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
-                            & F.col("is_active"))
+    return versions.filter((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
+
+
+def cost_centers_as_of(versions: DataFrame, instant: dt.datetime) -> DataFrame:
+    """Active cost centers as they stood at an instant."""
+    return (versions_at(versions, instant).filter("is_active")
             .select("cost_center_id", "cost_center_code", "cost_center_name", "parent_cost_center_id",
                     "allocation_weight"))
 

@@ -94,6 +94,44 @@ def import_staged(store, staged: DataFrame, run_time: dt.datetime, validation: s
     return ImportOutcome(statused, counts, [])
 
 
+def import_rows(store, rows: DataFrame, budget_id: int, batch_id: str, run_time: dt.datetime,
+                validation: str = "STRICT") -> ImportOutcome:
+    """Import a caller's rows, which already carry ids, into one budget as one batch.
+
+    ``rows`` has row_id (which orders the batch), account, cost-center and
+    period ids and both amounts.  Accepted rows are appended; no stored line is
+    rewritten.  Lines that the budget holds from the same batch are left out of
+    the checks and not added again, so a run that is repeated, or broke off,
+    gives the same statuses and adds only what is missing.
+    """
+    checkpoint_root(store.spark)
+    empty = {"account_number": "string", "cost_center_code": "string", "fiscal_year": "smallint", "fiscal_month": "smallint"}
+    staged = rows.select(
+        "row_id", F.lit(batch_id).alias("import_batch_id"), F.lit(budget_id).cast("long").alias("budget_header_id"),
+        *ing.CELL_IDS, F.col("original_amount").cast(MONEY), F.col("adjusted_amount").cast(MONEY),
+        *(F.lit(None).cast(kind).alias(name) for name, kind in empty.items()))
+    same_batch = F.coalesce(F.col("import_batch_id") == batch_id, F.lit(False))
+    target = store.budget_line.filter(F.col("budget_header_id") == budget_id)
+    resolved = ing.resolve_keys(staged, store.gl_account, store.cost_center, store.fiscal_period)
+    statused = ing.import_status(ing.validate_rows(resolved, target.filter(~same_batch), validation), "REJECT").checkpoint()
+    missing = (statused.filter(F.col("status") == "IMPORTED").join(target.filter(same_batch).select(*CELL), CELL, "left_anti"))
+    last = store.budget_line.agg(F.max("budget_line_item_id")).first()[0] or 0
+    new = number_rows(missing, ["row_id"], name="budget_line_item_id", start=last + 1).select(
+        "budget_line_item_id", *CELL, "original_amount", F.coalesce("adjusted_amount", F.lit(0)).cast(MONEY).alias("adjusted_amount"),
+        "import_batch_id", F.lit("BULK_IMPORT").alias("source_system"), F.lit(False).alias("is_allocated"),
+        ntz(run_time).alias("last_modified_date_time"))
+    if not new.isEmpty():
+        store.append("budget_line", store.conform("budget_line", new))
+    counts = {r["status"]: r["count"] for r in statused.groupBy("status").count().collect()}
+    return ImportOutcome(statused, counts, [])
+
+
+def seed_budget(store, base_id: int, target_id: int, run_time: dt.datetime) -> ImportOutcome:
+    """Fill a budget from the lines of another, without those that allocations wrote."""
+    base = store.budget_line.filter((F.col("budget_header_id") == base_id) & F.col("allocation_source_line_id").isNull())
+    return import_rows(store, base.withColumnRenamed("budget_line_item_id", "row_id"), target_id, f"SEED-{base_id}-{target_id}", run_time)
+
+
 def import_upload(store, lines: DataFrame, budget_id: int, run_time: dt.datetime, validation: str = "STRICT",
                   duplicates: str = "REJECT", max_malformed: int = MAX_MALFORMED_PER_FILE) -> ImportOutcome:
     """Parse raw CSV lines and import each file as a batch into one budget.

@@ -129,9 +129,11 @@ class WorkingStore(PlanningStore):
 
     def append(self, name: str, df: DataFrame) -> None:
         if name == "budget_line" and name not in self._replaced:
-            raise ValueError("budget lines are written by slices")
-        super().append(name, df)
-        self._added.add(name)
+            # A slice is read either from the data folder or from here, so its old lines come along.
+            self.replace_slices(self.lines_in(df).unionByName(df.select(*self._columns(name))))
+        else:
+            super().append(name, df)
+            self._added.add(name)
 
     def replace(self, name: str, df: DataFrame, materialize: bool = True) -> None:
         super().replace(name, df, materialize)
