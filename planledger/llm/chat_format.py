@@ -34,7 +34,7 @@ def maximal_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
         F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"),
         F.coalesce(F.nullif(F.trim(clean(role_col)), F.lit("")), F.lit("unknown")).alias("role"),
         clean(text_col).alias("text"))
-    hashed = rows.select("conv", "turn", "role", F.xxhash64("text").alias("h1"), F.xxhash64("text", F.lit("b")).alias("h2")).distinct()
+    hashed = rows.select("conv", "turn", "role", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit("b"), "text").alias("h2")).distinct()
     order = Window.partitionBy("conv").orderBy("turn", "role", "h1", "h2")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = hashed.withColumn("place", F.row_number().over(order))
@@ -48,7 +48,7 @@ def maximal_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     kept = whole.join(inner, key, "left_anti").select("conv", F.col("place").alias("n_turns"), "n_copies")
     turn = F.concat(F.lit(TURN_START), "role", F.lit("\n"), "text", F.lit(TURN_END), F.lit("\n"))
     ordered = F.array_sort(F.collect_set(F.struct(
-        "turn", "role", F.xxhash64("text").alias("h1"), F.xxhash64("text", F.lit("b")).alias("h2"), turn.alias("shown"))))
+        "turn", "role", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit("b"), "text").alias("h2"), turn.alias("shown"))))
     texts = rows.join(kept, "conv").groupBy("conv", "n_turns", "n_copies").agg(
         F.concat_ws("", F.transform(ordered, lambda x: x["shown"])).alias("text"))
     return texts.withColumnRenamed("conv", conv_col)

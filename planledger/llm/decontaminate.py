@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from planledger.llm.learning import scored
+from planledger.llm.ngram_join import shingle_sets
 from planledger.llm.textops import shingles, text_slices, words
 
 SHINGLE_WORDS = 5
@@ -18,6 +18,8 @@ RADIUS = 23
 BLOCKS = 8
 #: Benchmark text that one pass over the documents compares with; a larger benchmark takes more passes.
 PASS_BYTES = 8_000_000
+#: Shingles whose frequency among the items is told apart; all others weigh as if one item had them.
+COMMON = 500_000
 
 _BITS_SET = np.array([bin(x).count("1") for x in range(256)], np.uint8)
 
@@ -36,7 +38,9 @@ class BenchmarkIndex:
     window's in any block are all that can be within the radius.
     """
 
-    def __init__(self, items: list[str]):
+    def __init__(self, items: list[str], shared: dict[int, int], total: int):
+        """``shared`` says how many of the whole benchmark's ``total`` items hold a shingle, if several do."""
+        self.shared, self.total = shared, total
         column = pa.array(items, pa.large_string())
         self.size, self.runs, self.short = [], [], {}
         for _, _, data, offsets in text_slices(column):
@@ -54,7 +58,6 @@ class BenchmarkIndex:
         place = np.concatenate([np.arange(len(r)) for r in self.runs]) if self.runs else item
         order = np.argsort(every, kind="stable")
         self.keys, self.items, self.places = every[order], item[order], place[order]
-        self.frequency = Counter(x for r in self.runs for x in np.unique(r).tolist())
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(every >> np.uint64(44)).astype(np.int64)] = True
         prints = [fingerprint(r, self.weights(r)) if len(r) else np.zeros(8, np.uint8) for r in self.runs]
@@ -65,8 +68,7 @@ class BenchmarkIndex:
 
     def weights(self, run: np.ndarray) -> np.ndarray:
         """A shingle weighs more the fewer items hold it."""
-        seen = np.array([self.frequency.get(x, 0) for x in run.tolist()])
-        return np.log1p(len(self.runs) / np.maximum(seen, 1))
+        return np.log1p(self.total / np.array([self.shared.get(x, 1) for x in run.tolist()]))
 
     def similarity(self, run: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity of a window and an item."""
@@ -99,6 +101,20 @@ class BenchmarkIndex:
         return best
 
 
+def _shared_shingles(items: DataFrame) -> dict[int, int]:
+    """Number of items with a shingle, for the COMMON shingles that most items share."""
+    sets = scored(items, "found array<long>", lambda texts: [_shingle_lists(texts)], "item")
+    often = sets.select(F.explode("found").alias("shingle")).groupBy("shingle").count().where("count > 1")
+    found = often.orderBy(F.desc("count"), "shingle").limit(COMMON).collect()
+    return {row["shingle"] % 2**64: row["count"] for row in found}
+
+
+def _shingle_lists(texts: pa.Array) -> pa.Array:
+    sets = [(hashes.view(np.int64), count) for hashes, count in shingle_sets(texts, SHINGLE_WORDS)]
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([count for _, count in sets]))])
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([hashes for hashes, _ in sets])))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                  text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row for each benchmark item that a document holds, wholly or with small changes.
@@ -106,7 +122,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
     A window of the item's size must share five-word shingles with it, weighted
     by their rarity in the benchmark, up to ``threshold`` of Jaccard similarity.
     An item of fewer than five words must occur word for word; one without words
-    is in no document.  Benchmarks are compared in passes of bounded size.
+    is in no document.  Benchmarks are compared in passes of bounded size, which
+    all weigh shingles by the whole benchmark.
+
+    Repeated documents are each compared; of equal items the one with the
+    smallest id counts where they are shorter than five words, else all do.  A
+    null item id is kept as it is.  An empty table gives an empty result.
 
     Columns: id_col, item_col, similarity, first_word, n_words.
     """
@@ -114,6 +135,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = int(total // PASS_BYTES) + 1
     kind = benchmark.schema[item_col].dataType.simpleString()
+    shared, number = _shared_shingles(items), items.count()
+    item_type = to_arrow_type(benchmark.schema[item_col].dataType)
     result = None
     for part in range(passes):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == part).orderBy("item").collect()
@@ -122,7 +145,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
 
         def search(column: pa.Array, names=names, texts=texts, index=index) -> list:
             if not index:
-                index.append(BenchmarkIndex(texts))
+                index.append(BenchmarkIndex(texts, shared, number))
             known, out = index[0], []
             for _, _, data, offsets in text_slices(column):
                 hashes, _, bounds = words(data, offsets)
@@ -136,14 +159,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
                         for place in np.flatnonzero(np.isin(here, np.fromiter(table, np.uint64, len(table)))).tolist():
                             best.setdefault(table[int(here[place])], (1.0, place, length))
                     out.append([{"item": names[k], "similarity": s, "first_word": a, "n_words": n} for k, (s, a, n) in sorted(best.items())])
-            fields = pa.struct([("item", _arrow_type(kind)), ("similarity", pa.float64()), ("first_word", pa.int64()), ("n_words", pa.int64())])
+            fields = pa.struct([("item", item_type), ("similarity", pa.float64()), ("first_word", pa.int64()), ("n_words", pa.int64())])
             return [pa.array(out, pa.list_(fields))]
 
         found = scored(docs, f"found array<struct<item:{kind},similarity:double,first_word:bigint,n_words:bigint>>", search, id_col, text_col)
         found = found.select(id_col, F.inline("found")).withColumnRenamed("item", item_col)
         result = found if result is None else result.unionByName(found)
     return result
-
-
-def _arrow_type(kind: str) -> pa.DataType:
-    return {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]

@@ -56,7 +56,7 @@ def _left_out(parts: int, part: int) -> Column:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from four fifths of them."""
     docs = table(spark, data_dir, "documents")
-    model = train_language_id(docs, docs.where(~_left_out(5, 0)))
+    model = train_language_id(docs.where(~_left_out(5, 0)))
     return identify_language(docs, model).select("doc_id", _left_out(5, 0).alias("held_out"), "lang_pred", "score")
 
 
@@ -86,7 +86,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data(table(spark, data_dir, "documents"))
     return found.select(
         "doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
-        F.sha2(shown_spans(*PATTERNS), 256).alias("base_sha256"), shown_spans(*PATTERNS, "id").alias("spans"))
+        F.sha2(shown_spans(*PATTERNS), 256).alias("base_sha256"), shown_spans(*PATTERNS, "id").alias("spans"),
+        sum((F.size(kind) for kind in (*PATTERNS, "id")), F.lit(0)).cast("long").alias("n_found"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ def _softmax(margins: np.ndarray) -> np.ndarray:
 
 
 def _document_frequencies(docs: DataFrame, text_col: str) -> np.ndarray:
-    """Number of documents with each bucket, over all documents; the last entry is their number."""
+    """Number of documents with each bucket; the last entry is that of all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(BUCKETS + 1, np.int64)
@@ -143,17 +143,20 @@ def _learn(rows: list[tuple[np.ndarray, np.ndarray, int]], languages: int) -> np
     return current(slice(None))
 
 
-def train_language_id(docs: DataFrame, training: DataFrame, lang_col: str = "lang", text_col: str = "text",
+def train_language_id(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
                       id_col: str = "doc_id", most_rows: int = 20_000) -> LanguageModel:
-    """Learns from at most about ``most_rows`` rows of ``training``; document frequencies come from all of ``docs``.
+    """Learns weights from a sample of ``docs`` and document frequencies from all of them.
 
-    Rows without a language are left out.  Without any training row the model
-    knows no language.
+    The sample has at most about ``most_rows`` rows, an equal part for each
+    language, so that a rare language is learned too.  Rows without a language
+    have no part in the sample.  Repeated rows count each time.  If no row has a
+    language, the model knows none.
     """
-    training = sampled(training.where(F.col(lang_col).isNotNull()), id_col, most_rows)
-    languages = sorted(row[0] for row in training.select(lang_col).distinct().collect())
+    labelled = docs.where(F.col(lang_col).isNotNull())
+    languages = sorted(row[0] for row in labelled.select(lang_col).distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS + 1, 0)), np.zeros(0), 1.0)
+    training = sampled(labelled, id_col, most_rows, by=lang_col)
     frequency = _document_frequencies(docs, text_col)
     idf = np.log((1 + frequency[-1]) / (1 + frequency)) + 0.1
     idf[BUCKETS] = 1.0  # the constant feature

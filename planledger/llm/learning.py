@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,12 +23,18 @@ _CLASS[[*b".,;:'\"()-?"]] = 6
 STATISTICS = 14
 
 
-def sampled(rows: DataFrame, id_col: str, most: int) -> DataFrame:
-    """About ``most`` rows at most, chosen by a hash of their id; all rows of a smaller table."""
-    total = rows.count()
-    if total <= most:
-        return rows
-    return rows.where(F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000)) < int(1e6 * most / total))
+def sampled(rows: DataFrame, id_col: str, most: int, by: str | None = None) -> DataFrame:
+    """About ``most`` rows at most, chosen by a hash of their id; all rows of a smaller table.
+
+    With ``by``, each of its few values gets an equal part.
+    """
+    place = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000))
+    if by is None:
+        total = rows.count()
+        return rows if total <= most else rows.where(place < int(1e6 * most / total))
+    totals = rows.groupBy(by).count().collect()
+    share = {row[by]: min(1_000_000, math.ceil(1e6 * most / len(totals) / row["count"])) for row in totals}
+    return rows.where(place < F.create_map(*(F.lit(x) for pair in share.items() for x in pair))[F.col(by)])
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, id_col: str, label: str, most: int,

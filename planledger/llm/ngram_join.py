@@ -168,7 +168,8 @@ def _opened(rows: DataFrame, size: int, percent: int) -> DataFrame:
         key, held = None, []
 
         def close() -> Iterator[pa.RecordBatch]:
-            if len(held) > 1:
+            # Members alone meet in part 0; in the other parts they only wait for visitors.
+            if len(held) > 1 and (key[1] == 0 or any(row[2] for row in held)):
                 ids, copies, visitor, found = (list(x) for x in zip(*held, strict=True))
                 parent, links = cell_links(found, np.array(copies), np.array(visitor), percent)
                 ids = np.array(ids)
@@ -200,10 +201,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     similarity of ``percent`` % or more; a shorter text is one shingle.  A text
     that is null or has no word links with nothing.  Equal sets are compared
     once and count as links.  Ids must be long and different; rows with a null
-    id are left out.  An empty table gives an empty result.
+    id are left out.  An empty table gives an empty result.  ``percent`` must be
+    from 75 to 99: sets that are less alike share too few segments.
 
     Columns: id_col, n_shingles, component_id, n_links.
     """
+    if not 75 <= percent < 100:
+        raise ValueError("percent must be from 75 to 99")
 
     def outline(texts: pa.Array) -> list:
         sizes, keys, tokens, numbers = [], [], [], []
@@ -255,7 +259,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         F.ceil(F.count(F.lit(1)) / GROUP_SETS), F.ceil(F.sum("n") / GROUP_SHINGLES)).alias("parts"))
     hosts = parts.join(grouped.select("set", F.col("group").alias("other")), "other") \
         .select("set", "other", F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part"))
-    callers = callers.join(parts, "other").select("set", "other", (F.pmod(F.xxhash64("set"), "parts") + 1).alias("part"))
+    callers = callers.join(parts, "other").select("set", "other", (F.pmod(F.xxhash64("set", F.lit("part")), "parts") + 1).alias("part"))
 
     def cell(rows: DataFrame, visitor: bool, group: str, part: Column) -> DataFrame:
         return rows.select("set", F.struct(F.col(group).alias("group"), part.alias("part"), F.lit(visitor).alias("visitor")).alias("cell"))

@@ -17,8 +17,7 @@ from planledger.llm.tokens import byte_level_ids, tokenizer_folder
 
 #: Rests of documents that one population packs; each block can lose a part of one sequence.
 BLOCK_ITEMS = 20_000
-#: Blocks whose poorly filled sequences are packed again together.
-BLOCKS_JOINED = 500
+#: Packings of a block that evolve apart before they meet.
 ISLANDS = 2
 GENERATIONS = 12
 POPULATION = 4
@@ -190,8 +189,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     settled = written(_packed(met.withColumn("island", F.lit(ISLANDS)), ["block"], capacity), "packed-blocks")
     # Sequences with room left meet those of other blocks.
     room = capacity // 100
-    again = _packed(settled.where(F.col("filled") < capacity - room).select(
-        "item", "length", F.floor(F.col("block") / BLOCKS_JOINED).alias("block"), F.lit(0).alias("island"), no_bins),
+    loose = settled.where(F.col("filled") < capacity - room)
+    groups = F.lit(max(1, math.ceil(loose.count() / BLOCK_ITEMS)))
+    again = _packed(loose.select(
+        "item", "length", F.pmod(F.xxhash64("item", F.lit("again")), groups).alias("block"), F.lit(0).alias("island"), no_bins),
         ["block"], capacity)
     wide = F.lit(1 << 32)
     places = settled.where(F.col("filled") >= capacity - room) \

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from planledger.llm import jobs
+from planledger.llm import decontaminate, jobs, ngram_join
 from planledger.llm.components import connected_components
 from planledger.llm.decontaminate import contaminated
 from planledger.llm.language_id import identify_language, train_language_id
@@ -73,6 +73,60 @@ def test_items_are_found_with_small_changes_and_not_in_parts(spark):
     assert contaminated(docs_of(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_matches_do_not_depend_on_the_size_of_the_benchmark(spark, monkeypatch):
+    choose = random.Random(9)
+    word = lambda: "".join(choose.choices("abcdefgh", k=6))
+    common = [word() for _ in range(24)]  # most items begin alike
+    items = [common + [word() for _ in range(24)] for _ in range(30)]
+    texts = []
+    for item in items:
+        changed = list(item)
+        for _ in range(choose.randint(0, 2)):
+            changed[choose.randrange(len(item))] = word()
+        texts.append(" ".join([word() for _ in range(9)] + changed))
+    benchmark = spark.createDataFrame([(f"i{k}", " ".join(item)) for k, item in enumerate(items)], "item_id string, text string")
+    found = []
+    for size in (decontaminate.PASS_BYTES, 2500):
+        monkeypatch.setattr(decontaminate, "PASS_BYTES", size)
+        found.append(sorted(map(tuple, contaminated(docs_of(spark, texts), benchmark, threshold=0.6).collect())))
+    assert found[0] == found[1] and len(found[0]) > 20
+    assert contaminated(docs_of(spark, texts).limit(0), benchmark).count() == 0
+
+
+def test_links_are_counted_once_in_large_groups(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "GROUP_SETS", 8)
+    base = [f"w{k}" for k in range(400)]
+    texts = [" ".join([*base[:k], f"v{k}", *base[k + 1:]]) for k in range(150)]
+    found = similar_documents(docs_of(spark, texts)).collect()
+    assert {(r["component_id"], r["n_links"]) for r in found} == {(1, 149)}
+    with pytest.raises(ValueError):
+        similar_documents(docs_of(spark, texts), percent=50)
+
+
+def test_texts_left_out_change_no_other_prediction(spark, work_dir):
+    rows = [(k, lang, f"{words} {k}") for k, (lang, words) in enumerate([("en", "the cat and dog"), ("de", "der hund und katze")] * 60)]
+    found = []
+    for name, other in (("as-is", None), ("changed", "qqq www the der zzz")):
+        docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+        left_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+        if other:
+            docs = docs.withColumn("text", F.when(left_out, other).otherwise(F.col("text")))
+        docs.write.parquet(f"{work_dir}/{name}/documents.parquet")
+        found.append(sorted(map(tuple, jobs.document_languages(spark, f"{work_dir}/{name}").where("not held_out").collect())))
+    assert [r[:3] for r in found[0]] == [r[:3] for r in found[1]]
+    assert [r[3] for r in found[0]] == pytest.approx([r[3] for r in found[1]])
+
+
+def test_rare_languages_are_learned(spark):
+    common = {"en": "the cat and the dog", "de": "der hund und die katze", "rare": "zzyx qwrt"}
+    rows = [(k, lang, f"{common[lang]} {k}") for k, lang in enumerate(["en", "de"] * 200 + ["rare"] * 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = train_language_id(docs, most_rows=60)
+    assert model.languages == ["de", "en", "rare"]
+    found = identify_language(docs, model).join(docs, "doc_id")
+    assert found.where("lang_pred <> lang").count() == 0
+
+
 def test_languages_are_told_apart_on_rows_left_out(spark, mid_dir):
     found = jobs.document_languages(spark, mid_dir).join(jobs.table(spark, mid_dir, "documents"), "doc_id").where("held_out")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
@@ -91,7 +145,7 @@ def test_models_without_labels_or_texts_give_defined_scores(spark):
     labels = spark.createDataFrame([(1, None, None), (9, 1, 1)], "doc_id long, quality int, toxic int")
     assert {r["score"] for r in score_quality(texts, train_quality(texts, labels)).collect()} == {0.5}
     assert {r["score"] for r in score_toxicity(texts, train_toxicity(texts, labels)).collect()} == {0.0}
-    learned = train_language_id(texts, texts.withColumn("lang", F.lit("en")))
+    learned = train_language_id(texts.withColumn("lang", F.lit("en")))
     assert [r["lang_pred"] for r in identify_language(texts, learned).orderBy("doc_id").collect()] == ["en", "und", "und", "und"]
-    unlearned = train_language_id(texts, texts.withColumn("lang", F.lit(None).cast("string")))
+    unlearned = train_language_id(texts.withColumn("lang", F.lit(None).cast("string")))
     assert {r["lang_pred"] for r in identify_language(texts, unlearned).collect()} == {"und"}
