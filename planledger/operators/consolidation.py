@@ -137,12 +137,12 @@ def consolidate_own(lines: DataFrame, accounts: DataFrame, tree: DataFrame) -> D
 
 
 def finalize_amounts(amounts: DataFrame, include_zero: bool = True, precision: int | None = None) -> DataFrame:
-    """Optionally round final amounts and drop zero results."""
+    """Optionally round final amounts and drop cells with neither an amount nor an elimination."""
     out = amounts
     if precision is not None:
         out = out.withColumn("final_amount", F.round(F.col("final_amount"), precision).cast(MONEY))
     if not include_zero:
-        out = out.filter(F.col("final_amount") != 0)
+        out = out.filter((F.col("consolidated_amount") != 0) | (F.col("elimination_amount") != 0))
     return out
 
 

@@ -99,3 +99,33 @@ def reversal_lines(journals: DataFrame, lines: DataFrame, periods: DataFrame) ->
     return lines.join(due, "journal_id").select(
         "journal_line_id", "journal_id", "fiscal_period_id", "posting_date", "gl_account_id", "cost_center_id",
         F.col("credit_amount").alias("debit_amount"), F.col("debit_amount").alias("credit_amount"), "status")
+
+
+def posting_verdicts(journals: DataFrame, lines: DataFrame, periods: DataFrame, accounts: DataFrame,
+                     cost_centers: DataFrame) -> DataFrame:
+    """Totals and problems of every APPROVED journal, and the status it gets when journals are posted.
+
+    problems: NO_LINES, UNBALANCED, DEBIT_CREDIT (a line with a negative amount
+    or with both), ACCOUNT (unknown or not postable), COSTCENTER (unknown) and
+    PERIOD (unknown or closed), in this order.  Only journals without any are
+    POSTED.
+    """
+    approved = journals.filter(F.col("status_code") == "APPROVED").select("journal_id", "fiscal_period_id")
+    postable = accounts.select("gl_account_id", F.col("is_postable").alias("_postable"))
+    known = cost_centers.select("cost_center_id", F.lit(True).alias("_known"))
+    debit, credit = F.col("debit_amount"), F.col("credit_amount")
+    some = lambda wrong: F.max(F.coalesce(wrong, F.lit(False)))
+    checked = (lines.join(approved.select("journal_id"), "journal_id", "left_semi")
+               .join(F.broadcast(postable), "gl_account_id", "left").join(known, "cost_center_id", "left")
+               .groupBy("journal_id").agg(
+                   F.sum(debit).alias("_debits"), F.sum(credit).alias("_credits"),
+                   some((debit < 0) | (credit < 0) | ((debit > 0) & (credit > 0))).alias("_sides"),
+                   some(~F.coalesce("_postable", F.lit(False))).alias("_account"), some(F.col("_known").isNull()).alias("_center")))
+    open_ = periods.select("fiscal_period_id", (~F.col("is_closed")).alias("_open"))
+    found = approved.join(checked, "journal_id", "left").join(F.broadcast(open_), "fiscal_period_id", "left")
+    rules = {"NO_LINES": F.col("_sides").isNull(), "UNBALANCED": F.col("_debits") != F.col("_credits"), "DEBIT_CREDIT": F.col("_sides"),
+             "ACCOUNT": F.col("_account"), "COSTCENTER": F.col("_center"), "PERIOD": ~F.coalesce("_open", F.lit(False))}
+    problems = F.array_compact(F.array(*(F.when(broken, code) for code, broken in rules.items())))
+    return found.select("journal_id", F.coalesce("_debits", F.lit(0)).cast(MONEY).alias("total_debits"),
+                        F.coalesce("_credits", F.lit(0)).cast(MONEY).alias("total_credits"), problems.alias("problems")) \
+        .withColumn("new_status", F.when(F.size("problems") == 0, "POSTED").otherwise("APPROVED"))

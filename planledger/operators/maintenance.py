@@ -89,6 +89,51 @@ RULE_TYPES = ("DIRECT", "STEP_DOWN", "RECIPROCAL", "ACTIVITY_BASED")
 ROUNDING_METHODS = ("NEAREST", "UP", "DOWN", "NONE")
 
 
+CELL = ["budget_header_id", "gl_account_id", "cost_center_id", "fiscal_period_id"]
+
+
+def _known(df: DataFrame, key: str, parent: DataFrame, fixed: bool = False) -> DataFrame:
+    """Adds ``_has_<key>``: whether the key is in ``parent``, a table that may be broadcast if ``fixed``."""
+    ids = parent.select(F.col(parent.columns[0]).alias(key)).distinct().withColumn(f"_has_{key}", F.lit(True))
+    return df.join(F.broadcast(ids) if fixed else ids, key, "left").withColumn(
+        f"_has_{key}", F.col(key).isNull() | F.col(f"_has_{key}").isNotNull())
+
+
+def _failed(**rules: Column) -> Column:
+    """Names of the rules whose condition holds."""
+    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+
+
+def budget_line_violations(lines: DataFrame, headers: DataFrame, accounts: DataFrame, cost_centers: DataFrame,
+                           periods: DataFrame) -> DataFrame:
+    """Broken references and repeated cells of budget lines (rule, row_key), from two reads of the lines.
+
+    All these rules are about a line's cell, so the first read checks each cell
+    once and the second only looks up the lines of faulty cells.
+    """
+    direct = F.col("allocation_source_line_id").isNull()
+    cells = lines.groupBy(*CELL).agg(F.count(F.when(direct, 1)).alias("_lines"))
+    for key, parent in (("budget_header_id", headers), ("gl_account_id", accounts), ("fiscal_period_id", periods)):
+        cells = _known(cells, key, parent.select(key), fixed=True)
+    cells = _known(cells, "cost_center_id", cost_centers.select("cost_center_id"))
+    faulty = cells.select(*(F.col(c).alias(f"_{c}") for c in CELL), _failed(
+        BUDGET_FK=~F.col("_has_budget_header_id"), ACCOUNT_FK=~F.col("_has_gl_account_id"),
+        COSTCENTER_FK=~F.col("_has_cost_center_id"), PERIOD_FK=~F.col("_has_fiscal_period_id"),
+        DUP_CELL=F.col("_lines") > 1).alias("_rules")).filter(F.size("_rules") > 0)
+    return (lines.join(faulty, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CELL])
+            .select(F.explode("_rules").alias("rule"), F.col("budget_line_item_id").cast("string").alias("row_key"), direct.alias("_direct"))
+            .filter((F.col("rule") != "DUP_CELL") | F.col("_direct")).drop("_direct"))
+
+
+def journal_line_violations(lines: DataFrame, journals: DataFrame, cost_centers: DataFrame) -> DataFrame:
+    """Broken references and amounts of journal lines (rule, row_key), from one read of the lines."""
+    known = _known(_known(lines, "journal_id", journals.select("journal_id")), "cost_center_id", cost_centers.select("cost_center_id"))
+    debit, credit = F.col("debit_amount"), F.col("credit_amount")
+    rules = _failed(JOURNAL_FK=~F.col("_has_journal_id"), COSTCENTER_FK=~F.col("_has_cost_center_id"),
+                    DEBIT_CREDIT=(debit < 0) | (credit < 0) | ((debit > 0) & (credit > 0)))
+    return known.select(F.explode(rules).alias("rule"), F.col("journal_line_id").cast("string").alias("row_key"))
+
+
 def audit_constraints(periods: DataFrame, accounts: DataFrame, headers: DataFrame, lines: DataFrame,
                       cost_centers: DataFrame, rules: DataFrame, journals: DataFrame,
                       journal_lines: DataFrame) -> DataFrame:
@@ -102,26 +147,12 @@ def audit_constraints(periods: DataFrame, accounts: DataFrame, headers: DataFram
                     ~F.coalesce(F.col("status_code").isin(*BUDGET_STATUSES), F.lit(False))),
         _duplicates(headers, "budget_header", "DUP_CODE_VERSION", "budget_header_id",
                     ["budget_code", "fiscal_year", "version_number"]),
-        _missing(lines, "budget_line", "BUDGET_FK", "budget_line_item_id", "budget_header_id", headers,
-                 "budget_header_id"),
-        _missing(lines, "budget_line", "ACCOUNT_FK", "budget_line_item_id", "gl_account_id", accounts,
-                 "gl_account_id"),
-        _missing(lines, "budget_line", "COSTCENTER_FK", "budget_line_item_id", "cost_center_id", cost_centers,
-                 "cost_center_id"),
-        _missing(lines, "budget_line", "PERIOD_FK", "budget_line_item_id", "fiscal_period_id", periods,
-                 "fiscal_period_id"),
-        _duplicates(lines.filter(F.col("allocation_source_line_id").isNull()), "budget_line", "DUP_CELL",
-                    "budget_line_item_id", ["budget_header_id", "gl_account_id", "cost_center_id", "fiscal_period_id"]),
+        budget_line_violations(lines, headers, accounts, cost_centers, periods).withColumn("table_name", F.lit("budget_line")),
         _violations(rules, "allocation_rule", "RULE_TYPE", "allocation_rule_id",
                     ~F.coalesce(F.col("rule_type").isin(*RULE_TYPES), F.lit(False))),
         _violations(rules, "allocation_rule", "ROUNDING", "allocation_rule_id",
                     ~F.coalesce(F.col("rounding_method").isin(*ROUNDING_METHODS), F.lit(False))),
-        _missing(journal_lines, "journal_line", "JOURNAL_FK", "journal_line_id", "journal_id", journals, "journal_id"),
-        _missing(journal_lines, "journal_line", "COSTCENTER_FK", "journal_line_id", "cost_center_id", cost_centers,
-                 "cost_center_id"),
-        _violations(journal_lines, "journal_line", "DEBIT_CREDIT", "journal_line_id",
-                    (F.col("debit_amount") < 0) | (F.col("credit_amount") < 0)
-                    | ((F.col("debit_amount") > 0) & (F.col("credit_amount") > 0))),
+        journal_line_violations(journal_lines, journals, cost_centers).withColumn("table_name", F.lit("journal_line")),
         _violations(periods, "fiscal_period", "DATE_RANGE", "fiscal_period_id",
                     F.col("period_end_date") < F.col("period_start_date")),
     ]

@@ -60,6 +60,23 @@ def purge_journals(store, condition) -> int:
     return removed
 
 
+def post_journals(store, user_id: int, run_time: dt.datetime) -> DataFrame:
+    """Post the approved journals that have no problem; returns the verdict on each approved one.
+
+    Posted journals are no longer approved, so a second run posts nothing again.
+    """
+    checkpoint_root(store.spark)
+    journals = store.journal
+    verdicts = jr.posting_verdicts(journals, store.journal_line, store.fiscal_period, store.gl_account, store.cost_center).checkpoint()
+    posted = verdicts.filter(F.col("new_status") == "POSTED").select("journal_id", F.lit(True).alias("_posted"))
+    if not posted.isEmpty():
+        new = {"status_code": F.lit("POSTED"), "posted_by_user_id": F.lit(user_id), "posted_date_time": ntz(run_time)}
+        marked = journals.join(posted, "journal_id", "left").withColumns(
+            {name: F.when(F.col("_posted"), value).otherwise(F.col(name)) for name, value in new.items()})
+        store.replace("journal", marked)
+    return verdicts
+
+
 def reverse_journals(store, run_time: dt.datetime) -> int:
     """Write a reversing journal for each due one and mark the originals as reversed; returns journals written.
 

@@ -133,6 +133,25 @@ def current_late_changes(spark: SparkSession, log: ChangeLog) -> DataFrame:
                                     F.col("late_amount").cast(MONEY))
 
 
+def _first_rows(paths: StreamPaths) -> ChangeLog:
+    """The lowest row id of each cell of an import batch, as far as each micro-batch saw it."""
+    keys = ["import_batch_id", "budget_header_id", *ing.CELL_IDS]
+    return ChangeLog(paths.table("import_first_rows"), keys, StructType.fromDDL(
+        "import_batch_id string, " + "".join(f"{key} bigint, " for key in keys[1:]) + "row_id bigint"))
+
+
+def quarantined_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Invalid staged rows with the codes that they get if their import batch arrives in one piece."""
+    rows = spark.read.option("basePath", paths.table("import_quarantine")).parquet(os.path.join(paths.table("import_quarantine"), "batch_id=*"))
+    log = _first_rows(paths)
+    first = log.read(spark).groupBy(*log.keys).agg(F.min("row_id").alias("_first"))
+    repeated = F.coalesce(F.col("row_id") > F.col("_first"), F.lit(False))
+    codes = F.filter(F.array(*map(F.lit, ing.CHECK_ORDER)), lambda code: F.when(
+        code == "DUPLICATE_IN_BATCH", repeated).otherwise(F.array_contains("codes", code)))
+    return rows.join(first, log.keys, "left").select(
+        "row_id", "import_batch_id", "budget_header_id", "loaded_date_time", codes.alias("codes"))
+
+
 def import_validation_stream(spark: SparkSession, source_dir: str, t: PlanningTables, paths: StreamPaths,
                              available_now: bool = True, glob: str | None = None) -> tuple[ChangeLog, str]:
     """Validate staged rows as they arrive; keep per-batch partial counts and quarantine invalid rows.
@@ -140,14 +159,15 @@ def import_validation_stream(spark: SparkSession, source_dir: str, t: PlanningTa
     Repeated row ids are dropped by the stream's de-duplication state, so a
     row counts once however late it repeats.  Validity depends only on the
     row and reference tables, so counting per micro-batch and summing later
-    gives the same totals in any arrival order.  DUPLICATE_IN_BATCH (a
-    warning) is judged within a micro-batch.
+    gives the same totals in any arrival order.  Which row of a cell is the first
+    of its import batch can change with every arrival, so the lowest row id per
+    cell is logged, and ``quarantined_rows`` judges DUPLICATE_IN_BATCH by it.
     """
     staged = table_stream(spark, source_dir, "budget_staging", glob).dropDuplicates(["row_id"])
     partials = ChangeLog(paths.table("import_batch_partials"), ["import_batch_id", "batch_id"], StructType.fromDDL(
         "import_batch_id string, total_rows bigint, valid_rows bigint, invalid_rows bigint, "
         "first_loaded timestamp_ntz, last_loaded timestamp_ntz"))
-    quarantine = paths.table("import_quarantine")
+    quarantine, firsts = paths.table("import_quarantine"), _first_rows(paths)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         resolved = ing.resolve_keys(rows, t.gl_account, t.cost_center, t.fiscal_period)
@@ -157,8 +177,9 @@ def import_validation_stream(spark: SparkSession, source_dir: str, t: PlanningTa
             F.count(F.when(~F.col("is_valid"), 1)).alias("invalid_rows"),
             F.min("loaded_date_time").alias("first_loaded"), F.max("loaded_date_time").alias("last_loaded"),
         ).write.mode("overwrite").parquet(partials.batch_folder(batch_id))
+        firsts.write(verdicts.dropna(subset=ing.CELL_IDS).groupBy(*firsts.keys).agg(F.min("row_id").alias("row_id")), batch_id)
         (verdicts.filter(~F.col("is_valid"))
-         .select("row_id", "import_batch_id", "budget_header_id", "loaded_date_time", "codes")
+         .select("row_id", "import_batch_id", "budget_header_id", *ing.CELL_IDS, "loaded_date_time", "codes")
          .write.mode("overwrite").parquet(os.path.join(quarantine, f"batch_id={batch_id}")))
         verdicts.unpersist()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from planledger.sources.tables import table_path
@@ -69,3 +70,18 @@ def test_an_empty_feed_gives_empty_results(spark, small_dir, work_dir):
     log = sj.journal_totals_stream(spark, empty, sj.StreamPaths(os.path.join(work_dir, "s")), glob="*.parquet")
     totals = sj.current_journal_totals(spark, log, journals)
     assert totals.count() == 0 and "is_balanced" in totals.columns
+
+
+def test_a_batch_in_parts_gives_the_codes_of_one_piece(spark, small_dir, work_dir):
+    t = PlanningTables(spark, small_dir)
+    rows = t.budget_staging.dropDuplicates(["row_id"])
+    found = []
+    for name, parts in (("whole", 1), ("parts", 3)):
+        feed, paths = os.path.join(work_dir, name), sj.StreamPaths(os.path.join(work_dir, f"{name}-stream"))
+        for part in reversed(range(parts)):  # higher row ids come first
+            bound = F.percent_rank().over(Window.orderBy("row_id"))
+            rows.withColumn("_at", F.least(F.floor(bound * parts), F.lit(parts - 1))).filter(F.col("_at") == part).drop("_at") \
+                .coalesce(1).write.mode("append").parquet(feed)
+            sj.import_validation_stream(spark, feed, t, paths, glob="*.parquet")
+        found.append(_rows(sj.quarantined_rows(spark, paths)))
+    assert found[0] == found[1] and any("DUPLICATE_IN_BATCH" in row[-1] for row in found[0])
