@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Bytes of text worked on at once; a longer document is worked on alone.
 SLICE_BYTES = 2_000_000
+#: Longest run of bytes hashed as one sum; such sums can be equal for different runs of 1,024 bytes and more.
+BLOCK_BYTES = 512
 
 _random = np.random.default_rng(20240607)
 _BYTE_CODE = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -53,12 +55,24 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         low = high
 
 
+def _long_hashes(codes: np.ndarray, starts: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """``segment_hashes`` where some segments are long: these are hashed by blocks, and then the blocks' hashes."""
+    blocks = -(-length // BLOCK_BYTES)
+    first = np.cumsum(blocks) - blocks
+    number = np.arange(blocks.sum()) - np.repeat(first, blocks)
+    found = segment_hashes(codes, np.repeat(starts, blocks) + number * BLOCK_BYTES)
+    joined = mix(np.add.reduceat(found * _PLACE[number & 0xFFFF], first) + length.astype(np.uint64))
+    return np.where(blocks == 1, found[first], joined)
+
+
 def segment_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hash of each segment that begins at ``starts`` (the first at 0 or later) and ends before the next."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     first = starts[0]
     length = np.diff(np.append(starts, len(codes)))
+    if length.max() > BLOCK_BYTES:
+        return _long_hashes(codes, starts, length)
     place = (np.arange(len(codes) - first) - np.repeat(starts - first, length)) & 0xFFFF
     return mix(np.add.reduceat(codes[first:] * _PLACE[place], starts - first))
 

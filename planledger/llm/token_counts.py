@@ -14,7 +14,7 @@ from planledger.llm.tokens import piece_counts, tokenizer_folder
 
 def prefix_token_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         folder: str | None = None) -> DataFrame:
-    """Exact token counts of every prefix of each whole text that ends with a word.
+    """Exact token counts of every prefix of each whole text that ends with a token.
 
     Columns: id_col, n_bytes, ``ends`` (each prefix's length in characters) and
     ``tokens`` (its token count); the last entry is the whole text.  A null or
@@ -48,5 +48,5 @@ def total_tokens(tokens: Column) -> Column:
 
 
 def longest_prefix(ends: Column, tokens: Column, budget: int) -> Column:
-    """Characters of the longest run of whole words from the start that fits in ``budget`` tokens."""
+    """Characters of the longest run of whole tokens from the start that fits in ``budget`` tokens."""
     return F.coalesce(F.get(ends, F.size(F.filter(tokens, lambda n: n <= budget)) - 1), F.lit(0))

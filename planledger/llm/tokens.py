@@ -125,7 +125,11 @@ class ByteLevelIds:
 
 
 class PieceCounts:
-    """Token counts that ``sentencepiece`` gives for piece_bpe_32k.model at every word's end."""
+    """Token counts that ``sentencepiece`` gives for piece_bpe_32k.model at every token's end.
+
+    No merge crosses the end of a token, so what lies before it has the same
+    tokens when it stands alone.
+    """
 
     def __init__(self, folder: str):
         import sentencepiece
@@ -134,30 +138,62 @@ class PieceCounts:
             model_file=os.path.join(folder, "piece_bpe_32k.model"))
         # The model puts a space before a text, so a word alone counts as it does after a space.
         self.memory = PieceMemory(lambda piece: self.model.encode(piece.removeprefix(" "), num_threads=1))
+        # Bytes of text that a token stands for; its own sign for a space is one byte there.
+        self.sizes = np.array([1 if self.model.is_byte(k) else len(self.model.id_to_piece(k).replace("▁", " ").encode())
+                               for k in range(self.model.get_piece_size())])
+
+    def _ends(self, data: np.ndarray, starts: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(end of each prefix in bytes, its number of tokens since the first piece, index of each piece's first prefix and the end).
+
+        ``starts`` are those of the pieces, ``ids`` their tokens in a row and ``counts`` the number of each.
+        """
+        stops = np.append(starts[1:], len(data))
+        begins = starts - (data[starts] != 32)  # the model's own space before a text's first word
+        before = np.concatenate([[0], np.cumsum(self.sizes[ids])])
+        last = np.cumsum(counts)
+        piece = np.repeat(np.arange(len(starts)), counts)
+        ends = before[1:] + (begins - before[last - counts])[piece]
+        # Where the model changes a text's characters, sizes do not add up and only the whole piece has a known end.
+        known = (begins + before[last] - before[last - counts] == stops)[piece]
+        within = np.append(data, 0)[np.clip(ends, 0, len(data))] & 0xC0 == 0x80
+        kept = known & ~within & (ends > starts[piece])
+        some = counts > 0
+        kept[last[some] - 1], ends[last[some] - 1] = True, stops[some]
+        places = np.flatnonzero(kept)
+        return ends[places], places + 1, np.searchsorted(places, np.append(last - counts, last[-1:]))
 
     def _runs_of_spaces(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The same for a text with runs of spaces, each run taken with the word behind it."""
         spaces = len(text) - len(text.rstrip(" "))
         parts = re.findall(r" *[^ ]+", " " + text[: len(text) - spaces])
-        ends = np.cumsum([len(part) for part in parts], dtype=np.int64) - 1
-        counts = [len(self.model.encode(part[1:])) for part in parts]
+        ends, tokens = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if parts:
+            ids = [self.model.encode(part[1:]) for part in parts]
+            data = np.frombuffer("".join(parts).encode(), np.uint8)
+            size = np.array([len(part.encode()) for part in parts])
+            ends, tokens, _ = self._ends(data, np.cumsum(size) - size, np.array([*chain.from_iterable(ids)], np.int64), np.array([*map(len, ids)]))
+            ends = np.cumsum((data & 0xC0) != 0x80)[ends - 1] - 1
         if spaces:
             n = spaces + (not parts)
-            ends = np.append(ends, len(text))
-            counts.append(1 if n == 1 else len(self.model.encode(" " * (n - 1))))
-        return ends, np.cumsum(counts, dtype=np.int64)
+            more = 1 if n == 1 else len(self.model.encode(" " * (n - 1)))
+            ends, tokens = np.append(ends, len(text)), np.append(tokens, (tokens[-1] if len(tokens) else 0) + more)
+        kept = ends > 0
+        return ends[kept], tokens[kept]
 
     def prefixes(self, column: pa.Array):
-        """For each text: ends (in code points) of the prefixes that close a word, and each one's token count.
+        """For each text: ends (in code points) of the prefixes that close a token, and each one's token count.
 
-        The count of a prefix is that of the prefix one word shorter plus the
-        tokens of its last word, so every text is gone through once.
+        The count of a prefix is that of the prefix one token shorter plus one,
+        so every text is gone through once.
         """
         for low, high, data, offsets in text_slices(column):
             starts, bounds = _cuts(data, offsets)
-            counts = np.concatenate([[0], np.cumsum(self.memory.of(data, starts)[1])])
+            places, counts = self.memory.of(data, starts)
+            total = np.concatenate([[0], np.cumsum(counts)])
+            ids = self.memory.ids[np.arange(total[-1]) + np.repeat(places - total[:-1], counts)]
+            ends, tokens, firsts = self._ends(data, starts, ids, counts) if len(starts) else (starts, starts, np.zeros(1, np.int64))
             points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            ends = points[np.append(starts, len(data))]
+            ends = points[ends]
             raw, at = data.tobytes(), offsets.tolist()
             for row in range(high - low):
                 text = raw[at[row]: at[row + 1]]
@@ -166,7 +202,8 @@ class PieceCounts:
                     # U+2581 is the model's own sign for a space.
                     yield self._runs_of_spaces(text.decode().replace("▁", " "))
                 else:
-                    yield ends[a + 1: b + 1] - points[at[row]], counts[a + 1: b + 1] - counts[a]
+                    inside = slice(firsts[a], firsts[b])
+                    yield ends[inside] - points[at[row]], tokens[inside] - total[a]
 
 
 @lru_cache(maxsize=1)
