@@ -56,13 +56,15 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
 
 
 def _long_hashes(codes: np.ndarray, starts: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """``segment_hashes`` where some segments are long: these are hashed by blocks, and then the blocks' hashes."""
+    """``segment_hashes`` where some segments are long: blocks are hashed, and their hashes summed by place.
+
+    A block without any code, such as white space behind a word, adds nothing.
+    """
     blocks = -(-length // BLOCK_BYTES)
     first = np.cumsum(blocks) - blocks
     number = np.arange(blocks.sum()) - np.repeat(first, blocks)
     found = segment_hashes(codes, np.repeat(starts, blocks) + number * BLOCK_BYTES)
-    joined = mix(np.add.reduceat(found * _PLACE[number & 0xFFFF], first) + length.astype(np.uint64))
-    return np.where(blocks == 1, found[first], joined)
+    return np.add.reduceat(found * np.where(number == 0, np.uint64(1), _PLACE[number & 0xFFFF]), first)
 
 
 def segment_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
