@@ -59,7 +59,7 @@ def test_open_months_and_pending_journals_stop_a_close(spark, store):
 def test_a_final_close_ends_at_unreconciled_pairs(store):
     ready(store)
     journals = store.journal.count()
-    out = close_plan.financial_close(store, 202610, 7005, RUN, "FINAL")
+    out = close_plan.financial_close(store, 202610, 7005, RUN, "FINAL", consolidate=False, allocate=False)
     assert out.status == "FAILED" and steps(out)[-1] == ("Intercompany Reconciliation", "FAILED")
     assert out.unreconciled > 0 and store.journal.count() == journals
     assert not store.fiscal_period.filter("fiscal_period_id = 202610").first()["is_closed"]
