@@ -351,3 +351,18 @@ def test_variance_filters(spark):
     only_2026 = rep.budget_variance(lines, 1, 2, fiscal_year=2026, periods=periods).collect()
     assert [(r.cost_center_id, r.variance) for r in only_2026] == [(1, D("10"))]
     assert rep.budget_variance(lines, 1, 2, cost_center_id=2).count() == 1
+
+
+def test_forecast_pivot_has_a_column_for_each_period(spark):
+    rows = spark.createDataFrame(
+        [(1, 10, "FY2027 P01", 5.0), (1, 10, "FY2027 P02", 6.0), (2, 10, "FY2027 P02", 7.0)],
+        "gl_account_id long, cost_center_id long, period_name string, forecast_amount double")
+    found = fc.forecast_pivot(rows, ["FY2027 P02", "FY2027 P01", "FY2027 P03"]).orderBy("gl_account_id")
+    assert found.columns == ["gl_account_id", "cost_center_id", "FY2027 P01", "FY2027 P02", "FY2027 P03"]
+    assert [tuple(r) for r in found.collect()] == [(1, 10, 5.0, 6.0, None), (2, 10, None, 7.0, None)]
+
+
+def test_zero_results_of_a_consolidation_stay_if_something_was_eliminated(spark):
+    amounts = spark.createDataFrame([(1, D(5), D(5), D(0)), (2, D(0), D(0), D(0)), (3, D(0), D(-1), D(1))],
+                                    "id int, consolidated_amount decimal(19,4), elimination_amount decimal(19,4), final_amount decimal(19,4)")
+    assert [r.id for r in co.finalize_amounts(amounts, include_zero=False).collect()] == [1, 3]
