@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ import planledger
 from planledger.session import scratch_path
 
 _SHIPPED: set[str] = set()
+#: Tables that this process has written and not removed.
+_WRITTEN: list[str] = []
 
 #: Groups holding more than one row in so many are joined by broadcast: there can be no more of them than this.
 HOT_GROUPS = 1000
@@ -35,10 +39,24 @@ def ship_library(spark: SparkSession) -> None:
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read back, so that later steps and retries start from the table."""
     path = scratch_path(df.sparkSession, name)
+    _WRITTEN.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that ``written`` makes inside, once they are no longer needed at the end.
+
+    What was computed from them must be in a table of its own by then.
+    """
+    first = len(_WRITTEN)
+    yield
+    while len(_WRITTEN) > first:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
     """Left join of ``rows`` to one row per group, where a group may hold a large share of all rows.
 
