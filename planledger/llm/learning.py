@@ -76,23 +76,27 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         distinct / np.sqrt(count) / 10, per_word(again), per_word(~letters), per_word(first == 2)])
 
 
-def scored(docs: DataFrame, columns: str, score: Callable[[pa.Array], list[np.ndarray]],
-           id_col: str = "doc_id", text_col: str = "text", more: tuple[str, ...] = ()) -> DataFrame:
-    """Runs ``score`` over the whole texts; it returns one array (or Arrow array) per new column."""
+def scored(docs: DataFrame, columns: str, score: Callable[..., list[np.ndarray]],
+           id_col: str = "doc_id", text_col: str = "text", more: tuple[str, ...] = (),
+           beside: tuple[str, ...] = ()) -> DataFrame:
+    """Runs ``score`` over the whole texts; it returns one array (or Arrow array) per new column.
+
+    It also gets the columns ``beside`` the texts; id_col and ``more`` are kept.
+    """
     kinds = {name: docs.schema[name].dataType.simpleString() for name in (id_col, *more)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found = score(batch.column(batch.num_columns - 1))
-                kept = [batch.column(k) for k in range(batch.num_columns - 1)]
+                found = score(*batch.columns[len(kinds):])
+                kept = batch.columns[:len(kinds)]
                 yield pa.RecordBatch.from_arrays(
                     [*kept, *(x if isinstance(x, pa.Array) else pa.array(x) for x in found)],
                     [str(k) for k in range(len(kept) + len(found))])
 
     # The names that mapInArrow declares are matched by position of the numbered columns.
     schema = ", ".join(f"`{k}` {kind}" for k, kind in enumerate([*kinds.values(), *(c.split()[1] for c in columns.split(", "))]))
-    return docs.select(*kinds, F.coalesce(F.col(text_col).cast("string"), F.lit(""))) \
+    return docs.select(*kinds, F.coalesce(F.col(text_col).cast("string"), F.lit("")), *beside) \
         .mapInArrow(run, schema).toDF(*kinds, *(c.split()[0] for c in columns.split(", ")))
 
 

@@ -93,6 +93,23 @@ def test_matches_do_not_depend_on_the_size_of_the_benchmark(spark, monkeypatch):
     assert contaminated(docs_of(spark, texts).limit(0), benchmark).count() == 0
 
 
+def test_every_shingle_weighs_by_the_items_that_hold_it(spark, monkeypatch):
+    choose = random.Random(10)
+    word = lambda: "".join(choose.choices("abcdefgh", k=6))
+    openings = [[word() for _ in range(24)] for _ in range(6)]  # five items begin with each
+    items = [openings[k % 6] + [word() for _ in range(24)] for k in range(30)]
+    texts = [" ".join([word() for _ in range(9)] + item[:k % 24] + [word()] + item[k % 24 + 1:]) for k, item in enumerate(items)]
+    docs = docs_of(spark, [*texts, *texts[:3], *[texts[5]] * 40, None, "", "two words"])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") % 7 > 0, F.col("doc_id")))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)] + [(99, "two words")], "item_id long, text string")
+    found = []
+    for common, size in ((decontaminate.COMMON, decontaminate.PASS_BYTES), (25, decontaminate.PASS_BYTES), (25, 2500)):
+        monkeypatch.setattr(decontaminate, "COMMON", common)
+        monkeypatch.setattr(decontaminate, "PASS_BYTES", size)
+        found.append(sorted(map(repr, contaminated(docs, benchmark, threshold=0.6).collect())))
+    assert found[0] == found[1] == found[2] and len(found[0]) > 60
+
+
 def test_links_are_counted_once_in_large_groups(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "GROUP_SETS", 8)
     base = [f"w{k}" for k in range(400)]
